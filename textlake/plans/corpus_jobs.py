@@ -318,4 +318,3 @@ FROM (SELECT DISTINCT article_id AS doc_id, 1 AS label FROM real_news
 
 MERGE_NEW_ARTICLES_SQL = INGEST_ARTICLES_SQL
 
-APPROX_TOKEN_QUANTILES_SQL = None
