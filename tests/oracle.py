@@ -26,6 +26,8 @@ def _norm(v, places: int):
         if math.isnan(v):
             return None
         return round(v, places)
+    if isinstance(v, pd.Timestamp):
+        return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
