@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -26,6 +27,8 @@ def _norm(v, places: int):
         if math.isnan(v):
             return None
         return round(v, places)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v
     if hasattr(v, "tolist"):
