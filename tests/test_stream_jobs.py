@@ -41,7 +41,7 @@ def test_restart_neither_loses_nor_repeats(spark, sf001, job, sql):
                 os.path.join(feeds, "real_news_late.parquet"))
     again = job(spark, feeds, folder=out)
     assert assert_same(again, sql, sf001) > 0
-    assert assert_same(job(spark, first, folder=out), sql, sf001) == len(duckdb_frame(sql, sf001))
+    assert assert_same(job(spark, feeds, folder=out), sql, sf001) == len(duckdb_frame(sql, sf001))
 
 
 def test_stream_scores_every_chunk(spark, sf001):
