@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textlake.functions.text import clean_text, prepend_title, tokenize_terms, tokenize_words
+from textlake.functions.text import (
+    clean_text,
+    prepend_title,
+    tokenize_terms,
+    tokenize_whitespace,
+    tokenize_words,
+)
 from textlake.operators.embeddings import coverage, flatten_last, max_pool
 from textlake.operators.sequences import encode_tokens, fit_vocabulary, pad_rows
 from textlake.operators.splits import stratified_split
@@ -88,8 +94,6 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFr
     than the partial counts of its own partition and ``k`` rows per task. The counts are exact,
     which is within any error bound.
     """
-    from textlake.functions.text import tokenize_whitespace
-
     chunks = chunk_table(spark, data_dir).where(F.col("split") == "train")
     occ = chunks.select(F.explode(tokenize_whitespace(F.col("text"))).alias("token"))
     counts = occ.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
@@ -128,8 +132,30 @@ def prepare_sequence_features(spark: SparkSession, data_dir: str, num_words: int
     ``num_words - 1`` rows), pads to the last ``max_len`` ids, sets a 1% stratified dev share of
     the training chunks aside and writes the sequence table, which is returned as written.
     """
-    chunks = materialized_chunks(spark, data_dir)
-    words = _word_chunks(spark, data_dir, None, chunks)
+    return sequence_table(spark, materialized_chunks(spark, data_dir), num_words, max_len)
+
+
+def clean_units(spark: SparkSession, data_dir: str, chunk_words: int | None) -> DataFrame:
+    """Cleaned training and holdout units: ``chunk_words``-word chunks, or whole articles
+    (``chunk_id`` 0, blank and null texts left out) when ``chunk_words`` is None. Written once
+    and read back."""
+    if chunk_words is not None:
+        return materialized_chunks(spark, data_dir, n=chunk_words)
+    docs = split_corpus(spark, data_dir).select(
+        "doc_id", F.lit(0).alias("chunk_id"), "split", "label",
+        clean_text(F.col("text")).alias("text"))
+    path = work_path(spark, "clean_articles")
+    docs.where(F.size(tokenize_whitespace(F.col("text"))) > 0).write.mode("error") \
+        .partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select("doc_id", "chunk_id", "split", "label", "text")
+
+
+def sequence_table(spark: SparkSession, units: DataFrame, num_words: int = NUM_WORDS,
+                   max_len: int | None = SEQUENCE_LENGTH) -> DataFrame:
+    """Fit the vocabulary on the training units, encode and pad all units, tag a 1% stratified
+    dev share of the training units, and write the sequence table (``max_len=None`` pads to the
+    longest encoded row)."""
+    words = _word_chunks(spark, "", None, units)
     train = words.where(F.col("split") == "train")
     vocab_path = work_path(spark, "vocabulary")
     fit_vocabulary(train).write.mode("error").parquet(vocab_path)
@@ -140,7 +166,7 @@ def prepare_sequence_features(spark: SparkSession, data_dir: str, num_words: int
     dev = stratified_split(
         padded.where(F.col("split") == "train"), DEV_SHARE, DEV_SEED, ["doc_id", "chunk_id"],
         name="_dev", inside="train", outside="dev",
-        keys=chunks.where(F.col("split") == "train").select("doc_id", "chunk_id", "label"))
+        keys=units.where(F.col("split") == "train").select("doc_id", "chunk_id", "label"))
     tagged = dev.withColumn("split", F.col("_dev")).drop("_dev").unionByName(
         padded.where(F.col("split") != "train"))
     seq_path = work_path(spark, "sequences")
