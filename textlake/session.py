@@ -8,6 +8,7 @@ gets a fresh private folder, so that tests and notebooks work out of the box.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -62,3 +63,26 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared work folder for a table written by ``name``."""
     root = ensure_checkpoint_dir(spark)
     return os.path.join(root.rstrip("/"), "textlake", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run Python on the executors (model training and scoring) pickle functions of this
+    package by reference. A cluster deployment installs the package or passes it with
+    ``--py-files``; when neither was done, this zips the package as the driver imports it and
+    adds it with ``addPyFile``, once per application. The zip is a driver-side file that Spark
+    serves to the executors, like any ``--py-files`` archive.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="textlake-package-")
+    archive = shutil.make_archive(os.path.join(folder, "textlake"), "zip",
+                                  os.path.dirname(package), os.path.basename(package))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
