@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import pytest
 
@@ -22,6 +23,8 @@ CASES = [
     ("best_run_per_family", ej.best_run_per_family, ej.BEST_RUN_PER_FAMILY_SQL),
     ("replica_spread", ej.replica_spread, ej.REPLICA_SPREAD_SQL),
     ("holdout_report_by_run", ej.holdout_report_by_run, ej.HOLDOUT_REPORT_BY_RUN_SQL),
+    ("article_vote_accuracy", ej.article_vote_accuracy, ej.ARTICLE_VOTE_ACCURACY_SQL),
+    ("calibration_bins", ej.calibration_bins, ej.CALIBRATION_BINS_SQL),
 ]
 
 
@@ -30,6 +33,12 @@ def test_matches_reference(spark, sf001, name, job, sql):
     assert assert_same(job(spark, sf001), sql, sf001) > 0
 
 
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_on_odd_rows(spark, data_root, name, job, sql):
+    odd = os.path.join(data_root, "odd")
+    assert_same(job(spark, odd), sql, odd)
+
+
 @pytest.mark.parametrize("losses,stop,early", [
     ([0.60, 0.58, 0.57, 0.56, 0.10], 4, True),
     ([0.60, 0.57, 0.54, 0.53, 0.52, 0.51, 0.10], 6, True),

@@ -13,6 +13,7 @@ from textlake.operators.metrics import (
     classification_report,
     confusion_counts as confusion,
     evaluate_scores,
+    predicted_class,
     usable_scores,
 )
 from textlake.operators.training_log import (
@@ -132,6 +133,38 @@ def resume_sweep_after_stop(spark: SparkSession, data_dir: str, patience: int =
                        resume_at.cast("int").alias("resume_epoch"))
 
 
+def article_vote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and split, accuracy of chunks and of articles whose chunk scores are averaged.
+
+    The reported chunk metrics count chunks; a reader who classifies whole articles averages the
+    usable scores of an article's chunks and applies the same cut-off. Chunks are grouped by
+    ``article_id`` and ``label``, so an article whose chunks disagree on the label is judged once
+    per label. Both levels are hash aggregates with map-side combining, so a run that holds a
+    large share of the rows is pre-aggregated on every task before the shuffle.
+    """
+    scores = _scores(spark, data_dir)
+    hit = (predicted_class("score") == F.col("label")).cast("long")
+    articles = scores.groupBy("run_id", "split", "article_id", "label").agg(
+        F.count(F.lit(1)).alias("_chunks"), F.sum(hit).alias("_hits"),
+        F.avg("score").alias("_mean"))
+    vote = (predicted_class("_mean") == F.col("label")).cast("double")
+    return articles.groupBy("run_id", "split").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.sum("_chunks").cast("long").alias("n_chunks"),
+        (F.sum("_hits") / F.sum("_chunks")).alias("chunk_accuracy"),
+        F.avg(vote).alias("article_accuracy"))
+
+
+def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Per run and split, the usable scores in ``bins`` equal-width bins of ``[0, 1]``: rows,
+    mean score and share of class 1, the table behind a reliability plot. Bin ``b`` holds scores
+    in ``[b / bins, (b + 1) / bins)``; a score of 1 falls in the last bin."""
+    scores = _scores(spark, data_dir)
+    b = F.least(F.floor(F.col("score") * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
+    return scores.groupBy("run_id", "split", b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _LATEST = """
 latest AS (
@@ -220,3 +253,21 @@ SELECT run_id, class, precision, recall, f1, CAST(support AS BIGINT) AS support
 UNION ALL SELECT run_id, 'accuracy', tp / n, tp / n, tp / n, CAST(n AS BIGINT) FROM tot
 UNION ALL SELECT run_id, 'macro avg', p, r, f, CAST(n AS BIGINT) FROM tot
 UNION ALL SELECT run_id, 'weighted avg', wp, wr, wf, CAST(n AS BIGINT) FROM tot"""
+
+
+ARTICLE_VOTE_ACCURACY_SQL = "WITH " + _SCORES + """,
+articles AS (
+  SELECT run_id, split, article_id, label, count(*) AS chunks,
+         sum(CASE WHEN predicted = label THEN 1 ELSE 0 END) AS hits, avg(score) AS mean_score
+  FROM scores GROUP BY run_id, split, article_id, label
+)
+SELECT run_id, split, count(*) AS n_articles, CAST(sum(chunks) AS BIGINT) AS n_chunks,
+       sum(hits) / sum(chunks) AS chunk_accuracy,
+       avg(CASE WHEN (CASE WHEN mean_score > 0.5 THEN 1 ELSE 0 END) = label THEN 1.0 ELSE 0.0 END)
+         AS article_accuracy
+FROM articles GROUP BY run_id, split"""
+
+CALIBRATION_BINS_SQL = "WITH " + _SCORES + """
+SELECT run_id, split, CAST(least(floor(score * 10.0), 9) AS INTEGER) AS bin, count(*) AS n,
+       avg(score) AS mean_score, avg(CAST(label AS DOUBLE)) AS positive_rate
+FROM scores GROUP BY ALL"""
