@@ -2,7 +2,10 @@
 
 A token takes the vector of the equal word; a missing word or a null vector is a vector of
 zeros. Joins go through Spark's planner, so the vector table is broadcast only when its size
-estimate is under the broadcast threshold.
+estimate is under the broadcast threshold. When it is shuffled instead, rows without a word
+(empty rows and left padding) join under a null key spread over salts, so they cannot gather in
+one task; frequent words are pre-aggregated where the result allows it (coverage counts, distinct
+words for max pooling) and otherwise left to adaptive skew-join splitting.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VECTOR_DIM = 16
+SALT_BUCKETS = 1024
 
 
 def _zeros(dim: int) -> Column:
@@ -24,6 +28,18 @@ def _vectors(vectors: DataFrame, word: str, vector: str) -> DataFrame:
         F.col(word).alias("_word"), F.col(vector).alias("_vec"))
 
 
+def _lookup(occ: DataFrame, vectors: DataFrame, word: str, vector: str,
+            spread: Sequence[str]) -> DataFrame:
+    """Left join of word occurrences (column ``_word``) with the vectors; ``_vec`` is null for a
+    missing word. Null words never match, so they are salted by ``spread`` instead of all
+    hashing to one partition."""
+    spread_hash = F.xxhash64(*spread) if spread else F.lit(0)
+    salt = F.when(F.col("_word").isNull(), F.pmod(spread_hash, F.lit(SALT_BUCKETS))) \
+        .otherwise(F.lit(0)).cast("int")
+    table = _vectors(vectors, word, vector).withColumn("_salt", F.lit(0))
+    return occ.withColumn("_salt", salt).join(table, ["_word", "_salt"], "left").drop("_salt")
+
+
 def max_pool(df: DataFrame, vectors: DataFrame, keys: Sequence[str], tokens: str = "tokens",
              carry: Sequence[str] = (), dim: int = VECTOR_DIM, word: str = "word",
              vector: str = "vector", out: str = "features") -> DataFrame:
@@ -33,7 +49,7 @@ def max_pool(df: DataFrame, vectors: DataFrame, keys: Sequence[str], tokens: str
     """
     keys, carry = list(keys), list(carry)
     occ = df.select(*keys, *carry, F.explode_outer(tokens).alias("_word")).distinct()
-    hit = occ.join(_vectors(vectors, word, vector), "_word", "left")
+    hit = _lookup(occ, vectors, word, vector, keys)
     dims = [F.max(F.coalesce(F.col("_vec")[i], F.lit(0.0).cast("float"))).alias(f"_d{i}")
             for i in range(dim)]
     return (hit.groupBy(*keys, *carry).agg(*dims)
@@ -49,7 +65,7 @@ def flatten_last(df: DataFrame, vectors: DataFrame, keys: Sequence[str], tokens:
                               F.coalesce(F.col(tokens), F.array().cast("array<string>"))),
                      -positions, positions)
     occ = df.select(*keys, *carry, F.posexplode(padded).alias("_pos", "_word"))
-    hit = occ.join(_vectors(vectors, word, vector), "_word", "left")
+    hit = _lookup(occ, vectors, word, vector, keys + ["_pos"])
     vec = F.coalesce(F.transform(F.col("_vec"), lambda x: F.coalesce(x, F.lit(0.0).cast("float"))),
                      _zeros(dim))
     grouped = hit.groupBy(*keys, *carry).agg(
@@ -68,8 +84,8 @@ def coverage(df: DataFrame, vectors: DataFrame, by: Sequence[str], tokens: str =
     by = list(by)
     counts = (df.select(*by, F.explode_outer(tokens).alias("_word"))
               .groupBy(*by, "_word").agg(F.count("_word").alias("_n")))
-    has = _vectors(vectors, word, vector).select("_word", F.lit(True).alias("_has"))
-    hit = counts.join(has, "_word", "left")
+    hit = _lookup(counts, vectors, word, vector, by).withColumn("_has",
+                                                                 F.col("_vec").isNotNull())
     agg = hit.groupBy(*by).agg(
         F.sum("_n").cast("long").alias("n_tokens"),
         F.coalesce(F.sum(F.when(F.col("_has"), F.col("_n"))), F.lit(0)).cast("long")

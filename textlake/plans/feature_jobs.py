@@ -214,13 +214,24 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article of title plus text: label, uncapped word ids padded to the longest encoded
-    row, and the TF-IDF weights sorted by term; both are fitted on the training articles."""
-    docs = split_corpus(spark, data_dir).select(
-        "doc_id", "split", "label", prepend_title(F.col("title"), F.col("text")).alias("document"))
+    row, and the TF-IDF weights sorted by term; both are fitted on the training articles.
+
+    The documents are written once to the work folder, since four steps read them (vocabulary,
+    encoding, term fit and weights); the encoded rows are written too, so the padding length and
+    the result come from one encoding pass.
+    """
+    docs_path = work_path(spark, "featurize_documents")
+    split_corpus(spark, data_dir).select(
+        "doc_id", "split", "label",
+        prepend_title(F.col("title"), F.col("text")).alias("document"),
+    ).write.mode("error").parquet(docs_path)
+    docs = spark.read.parquet(docs_path)
     words = docs.select("doc_id", "split", "label",
                         tokenize_words(F.col("document")).alias("tokens"))
     vocab = fit_vocabulary(words.where(F.col("split") == "train"), chunk_id=None)
-    ids = pad_rows(encode_tokens(words, vocab, ["doc_id"], carry=["label"]))
+    ids_path = work_path(spark, "featurize_ids")
+    encode_tokens(words, vocab, ["doc_id"], carry=["label"]).write.mode("error").parquet(ids_path)
+    ids = pad_rows(spark.read.parquet(ids_path))
     terms = docs.select("doc_id", "split", tokenize_terms(F.col("document")).alias("terms"))
     fitted = fit_terms(terms.where(F.col("split") == "train"))
     weights = weights_by_document(transform_tfidf(terms, fitted))
