@@ -25,6 +25,8 @@ CASES = [
     ("holdout_report_by_run", ej.holdout_report_by_run, ej.HOLDOUT_REPORT_BY_RUN_SQL),
     ("article_vote_accuracy", ej.article_vote_accuracy, ej.ARTICLE_VOTE_ACCURACY_SQL),
     ("calibration_bins", ej.calibration_bins, ej.CALIBRATION_BINS_SQL),
+    ("holdout_accuracy_without_copies", ej.holdout_accuracy_without_copies,
+     ej.HOLDOUT_ACCURACY_WITHOUT_COPIES_SQL),
 ]
 
 

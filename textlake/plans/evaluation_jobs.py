@@ -24,6 +24,9 @@ from textlake.operators.training_log import (
     latest_log,
     learning_curve,
 )
+from textlake.functions.text import is_blank
+from textlake.operators.duplicates import text_digest
+from textlake.plans.pipeline import CORPUS_SQL, WHITESPACE_TOKEN_RE2, corpus
 from textlake.sources.feeds import read_table
 
 LOG_COLUMNS = ["trial_id", "run_id", "epoch", "split", "n", "loss", "accuracy", "logged_at"]
@@ -165,6 +168,34 @@ def calibration_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> Data
         F.avg(F.col("label").cast("double")).alias("positive_rate"))
 
 
+def holdout_accuracy_without_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, holdout chunk accuracy with and without the articles whose body text is an
+    exact copy of a training article of the same run, and how many holdout articles are copies.
+
+    Copies across the split let a model be graded on text it was trained on. Texts are compared
+    through a fixed-size digest (SHA-256 and length) of the corpus body, so the joins move 40
+    bytes per article instead of the text; null and blank bodies are never copies. The article
+    tables are distinct ``(run, split, article)`` keys, and every join is on a run and an
+    article or digest, so no single key gathers a run's rows.
+    """
+    scores = _scores(spark, data_dir)
+    digests = (corpus(spark, data_dir).where(~is_blank("text"))
+               .select(F.col("doc_id").alias("article_id"), text_digest("text").alias("_digest")))
+    arts = scores.select("run_id", "split", "article_id").distinct().join(digests, "article_id")
+    train = arts.where(F.col("split") == "train").select("run_id", "_digest").distinct()
+    copied = (arts.where(F.col("split") == "holdout")
+              .join(train, ["run_id", "_digest"], "left_semi")
+              .select("run_id", "article_id", F.lit(True).alias("_copy")).distinct())
+    hold = scores.where(F.col("split") == "holdout").join(copied, ["run_id", "article_id"], "left")
+    hit = (predicted_class("score") == F.col("label")).cast("double")
+    clean = F.col("_copy").isNull()
+    return hold.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(hit).alias("accuracy"),
+        F.count(F.when(clean, 1)).alias("n_without_copies"),
+        F.avg(F.when(clean, hit)).alias("accuracy_without_copies"),
+        F.count_distinct(F.when(~clean, F.col("article_id"))).alias("n_copied_articles"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _LATEST = """
 latest AS (
@@ -271,3 +302,30 @@ CALIBRATION_BINS_SQL = "WITH " + _SCORES + """
 SELECT run_id, split, CAST(least(floor(score * 10.0), 9) AS INTEGER) AS bin, count(*) AS n,
        avg(score) AS mean_score, avg(CAST(label AS DOUBLE)) AS positive_rate
 FROM scores GROUP BY ALL"""
+
+
+HOLDOUT_ACCURACY_WITHOUT_COPIES_SQL = "WITH " + CORPUS_SQL + ",\n" + _SCORES + f""",
+bodies AS (
+  SELECT doc_id AS article_id, text FROM corpus
+  WHERE text IS NOT NULL AND len(regexp_extract_all(text, '{WHITESPACE_TOKEN_RE2}')) > 0
+),
+arts AS (
+  SELECT DISTINCT s.run_id, s.split, s.article_id, b.text
+  FROM scores s JOIN bodies b USING (article_id)
+),
+copied AS (
+  SELECT DISTINCT h.run_id, h.article_id FROM arts h
+  WHERE h.split = 'holdout' AND EXISTS (
+    SELECT 1 FROM arts t WHERE t.split = 'train' AND t.run_id = h.run_id AND t.text = h.text)
+),
+hold AS (
+  SELECT s.*, c.article_id IS NOT NULL AS is_copy
+  FROM scores s LEFT JOIN copied c USING (run_id, article_id) WHERE s.split = 'holdout'
+)
+SELECT run_id, count(*) AS n,
+       avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(*) FILTER (WHERE NOT is_copy) AS n_without_copies,
+       avg(CASE WHEN predicted = label THEN 1.0 ELSE 0.0 END) FILTER (WHERE NOT is_copy)
+         AS accuracy_without_copies,
+       count(DISTINCT article_id) FILTER (WHERE is_copy) AS n_copied_articles
+FROM hold GROUP BY run_id"""
