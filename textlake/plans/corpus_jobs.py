@@ -27,13 +27,15 @@ from textlake.operators.profile import (
     profile_columns as profile,
     redeliveries,
 )
-from textlake.operators.splits import tail_split as tail, three_way_split as three_way
+from textlake.operators.splits import sample_exact, tail_split as tail, three_way_split as three_way
 from textlake.plans.pipeline import (
     CORPUS_SQL,
     TERM_TOKEN_RE2,
     WHITESPACE_TOKEN_RE2,
     WORD_TOKEN_RE2,
     CLEAN_OUTSIDE_RE2,
+    HOLDOUT_SEED,
+    TRAIN_SHARE,
     corpus,
     corpus_keys,
 )
@@ -193,6 +195,42 @@ def three_way_split(spark: SparkSession, data_dir: str, test_size: float = 0.2,
     return three_way(keys, test_size, val_size, seed, keys=keys).select("doc_id", "label", "split")
 
 
+def subject_only_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of predicting an article's class from its normalised subject alone.
+
+    Each normalised subject (null is a value of its own) predicts the class held by more of its
+    training articles, ties to 1; a subject without training articles predicts the training
+    majority class, ties to 1. The split is the 80/20 article split of the chunk jobs. Returns
+    per split the articles, those whose subject has no training article, and the accuracy.
+
+    Articles are first counted per split, subject and class (a hash aggregate with map-side
+    combining, so a subject holding a large share of the rows is reduced on every task); only
+    that small table meets the per-subject majorities.
+    """
+    real, fake = read_feeds(spark, data_dir)
+    rows = label_feeds(real.select("article_id", "subject"), fake.select("article_id", "subject"))
+    docs = rows.distinct().select(F.col("article_id").alias("doc_id"), "label",
+                                  _normalised("subject").alias("subject"))
+    split = sample_exact(docs, TRAIN_SHARE, HOLDOUT_SEED, ["doc_id"],
+                         keys=corpus_keys(spark, data_dir).select("doc_id"))
+    counts = split.groupBy("split", "subject", "label").agg(F.count(F.lit(1)).alias("n"))
+    train = counts.where(F.col("split") == "train")
+    ones = F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0))
+    zeros = F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0))
+    majority = train.groupBy("subject").agg(
+        F.when(ones >= zeros, 1).otherwise(0).alias("_guess"))
+    fallback = train.agg(F.when(ones >= zeros, 1).otherwise(0)).first()[0]
+    judged = (counts.join(majority, counts["subject"].eqNullSafe(majority["subject"]), "left")
+              .drop(majority["subject"]))
+    guess = F.coalesce(F.col("_guess"), F.lit(int(fallback)))
+    return judged.groupBy("split").agg(
+        F.sum("n").cast("long").alias("n_articles"),
+        F.sum(F.when(F.col("_guess").isNull(), F.col("n")).otherwise(0)).cast("long")
+        .alias("n_unseen"),
+        (F.sum(F.when(guess == F.col("label"), F.col("n")).otherwise(0)) / F.sum("n"))
+        .alias("accuracy"))
+
+
 def merge_new_articles(spark: SparkSession, data_dir: str,
                        cutoff: dt.datetime = MERGE_CUTOFF) -> DataFrame:
     """Build the corpus table from feed rows before ``cutoff``, then upsert the later rows by
@@ -318,3 +356,25 @@ FROM (SELECT DISTINCT article_id AS doc_id, 1 AS label FROM real_news
 
 MERGE_NEW_ARTICLES_SQL = INGEST_ARTICLES_SQL
 
+
+
+SUBJECT_ONLY_BASELINE_SQL = "WITH " + CORPUS_SQL + f""",
+docs AS (
+  SELECT doc_id, label, split, lower(regexp_replace(subject, '{_TRIM}', '', 'g')) AS subject
+  FROM split_corpus
+),
+train AS (SELECT * FROM docs WHERE split = 'train'),
+majority AS (
+  SELECT subject, CASE WHEN count(*) FILTER (WHERE label = 1) >= count(*) FILTER (WHERE label = 0)
+                  THEN 1 ELSE 0 END AS guess
+  FROM train GROUP BY subject
+),
+overall AS (
+  SELECT CASE WHEN count(*) FILTER (WHERE label = 1) >= count(*) FILTER (WHERE label = 0)
+         THEN 1 ELSE 0 END AS fallback FROM train
+)
+SELECT d.split, count(*) AS n_articles,
+       count(*) FILTER (WHERE m.guess IS NULL) AS n_unseen,
+       avg(CASE WHEN coalesce(m.guess, o.fallback) = d.label THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM docs d LEFT JOIN majority m ON d.subject IS NOT DISTINCT FROM m.subject, overall o
+GROUP BY d.split"""
