@@ -22,6 +22,7 @@ CASES = [
     ("subject_counts", cj.subject_counts, cj.SUBJECT_COUNTS_SQL),
     ("subject_label_counts", cj.subject_label_counts, cj.SUBJECT_LABEL_COUNTS_SQL),
     ("subject_only_baseline", cj.subject_only_baseline, cj.SUBJECT_ONLY_BASELINE_SQL),
+    ("three_way_split", cj.three_way_split, cj.THREE_WAY_SPLIT_SQL),
     ("publisher_counts", cj.publisher_counts, cj.PUBLISHER_COUNTS_SQL),
     ("redelivery_report", cj.redelivery_report, cj.REDELIVERY_REPORT_SQL),
     ("blank_text_quarantine", cj.blank_text_quarantine, cj.BLANK_TEXT_QUARANTINE_SQL),

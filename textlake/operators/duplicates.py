@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,9 +30,16 @@ def copy_groups(df: DataFrame, text: str = "text", key: str = "doc_id",
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """Per key, the row with the greatest ``order_col`` (exact repeats collapse to one)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn"))
+    """Per key, the row with the greatest ``order_col`` (exact repeats collapse to one).
+
+    An aggregate rather than a window: each task first keeps its own latest row per key, so a
+    key delivered very many times never gathers all its rows in one task.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    latest = F.max_by(F.struct(*rest), F.col(order_col)).alias("_row")
+    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}") for c in rest]) \
+        .select(*df.columns)
 
 
 def upsert_by_key(base: DataFrame, updates: DataFrame, key: str, order_col: str) -> DataFrame:

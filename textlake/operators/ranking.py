@@ -46,13 +46,6 @@ def lexicographic_le(cols: Sequence[str], values: Sequence) -> Column:
     return expr
 
 
-def group_counts(df: DataFrame, group_col: str | None = None) -> dict:
-    """Rows per group value (one entry ``None`` when there is no group column)."""
-    if group_col is None:
-        return {None: df.count()}
-    return {r[0]: r[1] for r in df.groupBy(group_col).count().collect()}
-
-
 def _bucket_of(lo: int, width: int) -> Column:
     offset = F.col(_RADIX) - F.lit(lo)
     if width == 1:
@@ -60,13 +53,23 @@ def _bucket_of(lo: int, width: int) -> Column:
     return F.floor(offset / F.lit(width)).cast("long")
 
 
+def radix_stats(df: DataFrame, radix: Column, group_col: str | None = None) -> dict:
+    """Per group value (``None`` without a group column): ``(lo, hi, n)``, the smallest and
+    largest radix and the row count, in one small aggregate."""
+    gcol = F.col(group_col) if group_col else F.lit(None)
+    rows = df.groupBy(gcol.alias(_GROUP)).agg(
+        F.min(radix).alias("lo"), F.max(radix).alias("hi"), F.count(F.lit(1)).alias("n")).collect()
+    return {r[_GROUP]: (int(r["lo"]), int(r["hi"]), int(r["n"])) for r in rows}
+
+
 def kth_cutoffs(df: DataFrame, order_cols: Sequence[str], ranks: Mapping, radix: Column,
                 group_col: str | None = None, buckets: int = 4096,
-                exact_rows: int = 2_000_000) -> dict:
+                exact_rows: int = 2_000_000, stats: Mapping | None = None) -> dict:
     """Per group, the values of ``order_cols`` of the row ranked ``ranks[group]`` (from 1).
 
     ``order_cols`` must give a total order with unique, non-null values, and ``radix`` must be a
     long that never decreases along that order. Groups whose rank is below 1 map to ``None``.
+    ``stats`` may pass the :func:`radix_stats` of ``df`` when the caller has them already.
     """
     order_cols = list(order_cols)
     gcol = F.col(group_col) if group_col else F.lit(0)
@@ -77,10 +80,13 @@ def kth_cutoffs(df: DataFrame, order_cols: Sequence[str], ranks: Mapping, radix:
         return result
     gkey = {g: (0 if group_col is None else g) for g in wanted}
 
-    stats = (keyed.where(F.col(_GROUP).isin(list(gkey.values())))
-             .groupBy(_GROUP).agg(F.count(F.lit(1)).alias("n"), F.min(_RADIX).alias("lo"),
-                                  F.max(_RADIX).alias("hi")).collect())
-    by_key = {r[_GROUP]: (int(r["lo"]), int(r["hi"]), int(r["n"])) for r in stats}
+    if stats is None:
+        found = (keyed.where(F.col(_GROUP).isin(list(gkey.values())))
+                 .groupBy(_GROUP).agg(F.count(F.lit(1)).alias("n"), F.min(_RADIX).alias("lo"),
+                                      F.max(_RADIX).alias("hi")).collect())
+        by_key = {r[_GROUP]: (int(r["lo"]), int(r["hi"]), int(r["n"])) for r in found}
+    else:
+        by_key = {gkey[g]: tuple(stats[g]) for g in wanted}
     state = {}
     for g, k in wanted.items():
         lo, hi, n = by_key[gkey[g]]

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from textlake.operators.ranking import (
     at_or_below,
-    group_counts,
     kth_cutoffs,
     md5_radix,
+    radix_stats,
     seeded_md5,
 )
 
@@ -78,11 +78,13 @@ def sample_exact(df: DataFrame, frac: float = 0.8, seed: int = 100,
     """Tag exactly ``round_half_even(frac * N)`` rows ``inside`` and the rest ``outside``."""
     key_cols = list(key_cols)
     src = keys if keys is not None else df.select(*key_cols)
-    n = src.count()
-    k = round_half_even(frac, n)
     keyed = _keys(src, key_cols, seed, None)
+    radix = md5_radix(F.col(_HASH))
+    stats = radix_stats(keyed, radix)
+    n = stats[None][2] if stats else 0
+    k = round_half_even(frac, n)
     order = [_HASH] + key_cols
-    cut = kth_cutoffs(keyed, order, {None: k}, md5_radix(F.col(_HASH)))
+    cut = kth_cutoffs(keyed, order, {None: k}, radix, stats=stats)
     flag = at_or_below(cut, order)
     return (df.withColumn(_HASH, seeded_md5(seed, *key_cols))
             .withColumn(name, F.when(flag, F.lit(inside)).otherwise(F.lit(outside)))
@@ -98,31 +100,30 @@ def holdout_complement(df: DataFrame, sample: DataFrame, key: str | Sequence[str
 def stratified_split(df: DataFrame, test_size: float, seed: int = 42,
                      key_cols: Sequence[str] = ("doc_id",), label: str = "label",
                      name: str = "split", inside: str = "train", outside: str = "test",
-                     keys: DataFrame | None = None) -> DataFrame:
+                     keys: DataFrame | None = None, strict: bool = True) -> DataFrame:
     """Two-way split that keeps class proportions: ``ceil(test_size * N)`` rows go ``outside``."""
     key_cols = list(key_cols)
     src = keys if keys is not None else df.select(*(key_cols + [label]))
-    counts = group_counts(src, label)
-    n_out = ceil_of(test_size, sum(counts.values()))
-    _check_classes(counts, n_out)
-    quotas = stratified_quotas(counts, n_out)
     keyed = _keys(src, key_cols, seed, label)
-    order = [_HASH] + key_cols
-    cut = kth_cutoffs(keyed, order, quotas, md5_radix(F.col(_HASH)), group_col=label)
-    flag = at_or_below(cut, order, group_col=label)
+    flag = _stratified_flag(keyed, key_cols, label, test_size, strict)
     return (df.withColumn(_HASH, seeded_md5(seed, *key_cols))
             .withColumn(name, F.when(flag, F.lit(inside)).otherwise(F.lit(outside)))
             .drop(_HASH))
 
 
-def _stratified_flag(keyed: DataFrame, key_cols: list[str], label: str, frac_out: float):
-    """Cutoff flag of a stratified draw that keeps all but ``ceil(frac_out * N)`` rows."""
-    counts = group_counts(keyed, label)
+def _stratified_flag(keyed: DataFrame, key_cols: list[str], label: str, frac_out: float,
+                     strict: bool = True):
+    """Cutoff flag of a stratified draw that keeps all but ``ceil(frac_out * N)`` rows. With
+    ``strict``, classes below 2 rows or a side smaller than the number of classes raise."""
+    radix = md5_radix(F.col(_HASH))
+    stats = radix_stats(keyed, radix, label)
+    counts = {g: n for g, (_, _, n) in stats.items()}
     n_out = ceil_of(frac_out, sum(counts.values()))
-    _check_classes(counts, n_out)
+    if strict:
+        _check_classes(counts, n_out)
     quotas = stratified_quotas(counts, n_out)
     order = [_HASH] + key_cols
-    cut = kth_cutoffs(keyed, order, quotas, md5_radix(F.col(_HASH)), group_col=label)
+    cut = kth_cutoffs(keyed, order, quotas, radix, group_col=label, stats=stats)
     return at_or_below(cut, order, group_col=label)
 
 
@@ -151,8 +152,10 @@ def tail_split(df: DataFrame, frac: float = 0.3, order_col: str = "doc_id", name
                keys: DataFrame | None = None) -> DataFrame:
     """The first ``floor(N * (1 - frac))`` rows by ``order_col`` train and the rest validate."""
     src = keys if keys is not None else df.select(order_col)
-    n = src.count()
+    radix = F.col(order_col).cast("long")
+    stats = radix_stats(src, radix)
+    n = stats[None][2] if stats else 0
     k = n - ceil_of(frac, n)
-    cut = kth_cutoffs(src, [order_col], {None: k}, F.col(order_col).cast("long"))
+    cut = kth_cutoffs(src, [order_col], {None: k}, radix, stats=stats)
     flag = at_or_below(cut, [order_col])
     return df.withColumn(name, F.when(flag, F.lit(inside)).otherwise(F.lit(outside)))

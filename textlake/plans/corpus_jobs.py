@@ -378,3 +378,38 @@ SELECT d.split, count(*) AS n_articles,
        avg(CASE WHEN coalesce(m.guess, o.fallback) = d.label THEN 1.0 ELSE 0.0 END) AS accuracy
 FROM docs d LEFT JOIN majority m ON d.subject IS NOT DISTINCT FROM m.subject, overall o
 GROUP BY d.split"""
+
+
+def _stratified_draw_sql(src: str, out_tenths: int, name: str) -> str:
+    """CTEs of one stratified draw over ``src`` (``doc_id, label``) that sets aside
+    ``ceil(out_tenths / 10 * N)`` rows; ``<name>`` holds the kept rows. Quotas use integer
+    arithmetic: floor shares, then the leftover places by largest remainder, ties by label."""
+    return f"""
+{name}_n AS (SELECT count(*) AS n, (count(*) * {out_tenths} + 9) // 10 AS t FROM {src}),
+{name}_c AS (
+  SELECT k.label, count(*) * (any_value(n.n) - any_value(n.t)) AS num, any_value(n.n) AS n,
+         any_value(n.n) - any_value(n.t) AS keep
+  FROM {src} k, {name}_n n GROUP BY k.label
+),
+{name}_q AS (
+  SELECT label, num // n + CASE WHEN row_number() OVER (ORDER BY num % n DESC, label)
+                                    <= keep - sum(num // n) OVER () THEN 1 ELSE 0 END AS quota
+  FROM {name}_c
+),
+{name}_r AS (
+  SELECT doc_id, label,
+         row_number() OVER (PARTITION BY label ORDER BY md5('42:' || doc_id), doc_id) AS rk
+  FROM {src}
+),
+{name} AS (SELECT r.doc_id, r.label FROM {name}_r r JOIN {name}_q q USING (label)
+           WHERE r.rk <= q.quota)"""
+
+
+THREE_WAY_SPLIT_SQL = "WITH keys AS (\n" + """  SELECT DISTINCT article_id AS doc_id, 1 AS label FROM real_news
+  UNION ALL SELECT DISTINCT article_id AS doc_id, 0 AS label FROM fake_news
+),""" + _stratified_draw_sql("keys", 2, "kept") + ",\n" + \
+    _stratified_draw_sql("kept", 3, "trained") + """
+SELECT k.doc_id, k.label,
+       CASE WHEN kp.doc_id IS NULL THEN 'test' WHEN tr.doc_id IS NOT NULL THEN 'train'
+            ELSE 'validation' END AS split
+FROM keys k LEFT JOIN kept kp USING (doc_id) LEFT JOIN trained tr USING (doc_id)"""

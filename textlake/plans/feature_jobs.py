@@ -166,7 +166,8 @@ def sequence_table(spark: SparkSession, units: DataFrame, num_words: int = NUM_W
     dev = stratified_split(
         padded.where(F.col("split") == "train"), DEV_SHARE, DEV_SEED, ["doc_id", "chunk_id"],
         name="_dev", inside="train", outside="dev",
-        keys=units.where(F.col("split") == "train").select("doc_id", "chunk_id", "label"))
+        keys=units.where(F.col("split") == "train").select("doc_id", "chunk_id", "label"),
+        strict=False)
     tagged = dev.withColumn("split", F.col("_dev")).drop("_dev").unionByName(
         padded.where(F.col("split") != "train"))
     seq_path = work_path(spark, "sequences")

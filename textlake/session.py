@@ -75,13 +75,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
     Jobs that run Python on the executors (model training and scoring) pickle functions of this
-    package by reference. A cluster deployment installs the package or passes it with
-    ``--py-files``; when neither was done, this zips the package as the driver imports it and
-    adds it with ``addPyFile``, once per application. The zip is a driver-side file that Spark
-    serves to the executors, like any ``--py-files`` archive.
+    package by reference. A cluster deployment installs the package on the executors or passes
+    it with ``--py-files``, so this does nothing there. A local session whose Python workers
+    start outside the package's folder gets a zip of the package added with ``addPyFile``, once
+    per application.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="textlake-package-")
