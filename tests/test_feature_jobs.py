@@ -21,6 +21,8 @@ CASES = [
     ("whole_document_sequences", fj.whole_document_sequences, fj.WHOLE_DOCUMENT_SEQUENCES_SQL),
     ("fit_tfidf_terms", fj.fit_tfidf_terms, fj.FIT_TFIDF_TERMS_SQL),
     ("tfidf_weights", fj.tfidf_weights, fj.TFIDF_WEIGHTS_SQL),
+    ("embed_flatten", fj.embed_flatten, fj.EMBED_FLATTEN_SQL),
+    ("featurize_corpus", fj.featurize_corpus, fj.FEATURIZE_CORPUS_SQL),
 ]
 
 

@@ -372,3 +372,60 @@ SELECT term, term_id, df, idf FROM terms"""
 TFIDF_WEIGHTS_SQL = "WITH " + _TERMS + """
 SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight FROM raw"""
 
+
+EMBED_FLATTEN_SQL = "WITH " + _CHUNK_TOKENS + """,
+train AS (
+  SELECT doc_id, chunk_id, label, list_concat(list_resize([]::VARCHAR[], 50), t) AS p
+  FROM chunk_words WHERE split = 'train'
+),
+last50 AS (SELECT doc_id, chunk_id, label, p[len(p) - 49 : len(p)] AS w FROM train),
+pos AS (SELECT doc_id, chunk_id, label, unnest(w) AS word, unnest(generate_series(1, 50)) AS i
+        FROM last50),
+vecs AS (
+  SELECT p.doc_id, p.chunk_id, p.label, p.i,
+         list_transform(coalesce(v.vector, [0,0,0,0,0,0,0,0,0,0,0,0,0,0,0,0]::FLOAT[]),
+                        lambda x: coalesce(x, 0)::FLOAT) AS vec
+  FROM pos p LEFT JOIN word_vectors v ON v.word = p.word
+)
+SELECT doc_id, chunk_id, label, flatten(list(vec ORDER BY i)) AS features
+FROM vecs GROUP BY doc_id, chunk_id, label"""
+
+
+FEATURIZE_CORPUS_SQL = "WITH " + CORPUS_SQL + f""",
+fdocs AS (SELECT doc_id, split, label, title || text AS document FROM split_corpus),
+words AS (
+  SELECT doc_id, split, label, coalesce(regexp_extract_all(lower(document), '{_WORD}'), []) AS t
+  FROM fdocs
+),
+wocc AS (SELECT doc_id, split, unnest(t) AS token, unnest(generate_series(0, len(t) - 1)) AS pos
+         FROM words),
+fvocab AS (
+  SELECT token, row_number() OVER (ORDER BY freq DESC, first) AS token_id
+  FROM (SELECT token, count(*) AS freq, min([doc_id, pos]) AS first FROM wocc
+        WHERE split = 'train' GROUP BY token)
+),
+enc AS (
+  SELECT w.doc_id, w.label,
+         coalesce(list(v.token_id ORDER BY o.pos) FILTER (WHERE v.token_id IS NOT NULL), [])
+           AS ids
+  FROM words w LEFT JOIN wocc o USING (doc_id) LEFT JOIN fvocab v USING (token)
+  GROUP BY w.doc_id, w.label
+),
+longest AS (SELECT max(len(ids)) AS l FROM enc),
+fterms AS (SELECT doc_id, split, unnest(regexp_extract_all(lower(document), '{_TERM}')) AS term
+           FROM fdocs),
+fper AS (SELECT term, count(*) AS total, count(DISTINCT doc_id) AS df FROM fterms
+         WHERE split = 'train' GROUP BY term),
+fn AS (SELECT count(*) AS n FROM fdocs WHERE split = 'train'),
+fkept AS (SELECT term, ln((1 + n) / (1 + df)) + 1 AS idf
+          FROM (SELECT * FROM fper ORDER BY total DESC, term LIMIT 10000), fn),
+ftf AS (SELECT doc_id, term, count(*) AS c FROM fterms GROUP BY doc_id, term),
+fraw AS (SELECT doc_id, term, c * idf AS w FROM ftf JOIN fkept USING (term)),
+fnorm AS (SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS weight
+          FROM fraw),
+fvec AS (SELECT doc_id, list({{'term': term, 'weight': weight}} ORDER BY term) AS tfidf
+         FROM fnorm GROUP BY doc_id)
+SELECT e.doc_id, e.label,
+       list_concat(list_transform(range(l - len(e.ids)), lambda x: 0), e.ids) AS ids,
+       coalesce(f.tfidf, []) AS tfidf
+FROM enc e LEFT JOIN fvec f USING (doc_id), longest"""
