@@ -17,6 +17,7 @@ from tests.oracle import assert_same
 CASES = [
     ("latest_epoch_log", ej.latest_epoch_log, ej.LATEST_EPOCH_LOG_SQL),
     ("training_curve", ej.training_curve, ej.TRAINING_CURVE_SQL),
+    ("early_stop_epoch", ej.early_stop_epoch, ej.EARLY_STOP_EPOCH_SQL),
     ("epoch_durations", ej.epoch_durations, ej.EPOCH_DURATIONS_SQL),
     ("run_metrics", ej.run_metrics, ej.RUN_METRICS_SQL),
     ("confusion_counts", ej.confusion_counts, ej.CONFUSION_COUNTS_SQL),

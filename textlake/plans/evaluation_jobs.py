@@ -329,3 +329,27 @@ SELECT run_id, count(*) AS n,
          AS accuracy_without_copies,
        count(DISTINCT article_id) FILTER (WHERE is_copy) AS n_copied_articles
 FROM hold GROUP BY run_id"""
+
+EARLY_STOP_EPOCH_SQL = "WITH RECURSIVE " + _LATEST + """,
+t AS (
+  SELECT trial_id, run_id, epoch, loss,
+         row_number() OVER (PARTITION BY trial_id ORDER BY epoch) AS k
+  FROM latest WHERE split = 'train'
+),
+walk AS (
+  SELECT trial_id, run_id, k, epoch,
+         CASE WHEN loss IS NOT NULL THEN loss ELSE 'inf'::DOUBLE END AS best,
+         CASE WHEN loss IS NOT NULL THEN 0 ELSE 1 END AS wait
+  FROM t WHERE k = 1
+  UNION ALL
+  SELECT t.trial_id, t.run_id, t.k, t.epoch,
+         CASE WHEN t.loss IS NOT NULL AND t.loss < w.best - 0.05 THEN t.loss ELSE w.best END,
+         CASE WHEN t.loss IS NOT NULL AND t.loss < w.best - 0.05 THEN 0 ELSE w.wait + 1 END
+  FROM walk w JOIN t ON t.trial_id = w.trial_id AND t.k = w.k + 1
+  WHERE w.wait < 3
+)
+SELECT trial_id, run_id, CAST(epoch AS INTEGER) AS stop_epoch,
+       CASE WHEN best = 'inf'::DOUBLE THEN NULL ELSE best END AS best_loss,
+       wait >= 3 AS stopped_early
+FROM (SELECT *, row_number() OVER (PARTITION BY trial_id ORDER BY k DESC) AS last FROM walk)
+WHERE last = 1"""
