@@ -30,6 +30,7 @@ from textlake.plans.pipeline import (
     chunk_table,
     materialized_chunks,
     split_corpus,
+    written_corpus,
 )
 from textlake.session import work_path
 from textlake.sources.feeds import read_table
@@ -183,9 +184,10 @@ def whole_document_sequences(spark: SparkSession, data_dir: str,
     The padding length is the largest token count of any training article, before unknown or
     capped words are dropped; null or blank text gives all zeros.
     """
-    docs = (split_corpus(spark, data_dir).where(F.col("split") == "train")
-            .select("doc_id", "label", tokenize_words(clean_text(F.col("text"))).alias("tokens")))
-    docs = docs.withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+    train = F.col("split") == "train"
+    tokens = F.coalesce(tokenize_words(clean_text(F.col("text"))), F.array().cast("array<string>"))
+    docs = written_corpus(spark, data_dir, "doc_id", "label", tokens.alias("tokens"),
+                          name="training_document_tokens", where=train)
     longest = docs.agg(F.coalesce(F.max(F.size("tokens")), F.lit(0))).first()[0]
     vocab = fit_vocabulary(docs, chunk_id=None, num_words=num_words)
     encoded = encode_tokens(docs, vocab, ["doc_id"], carry=["label"], broadcast_vocab=True)
@@ -208,7 +210,7 @@ def fit_tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2-normalised TF-IDF weights of every kept term in every article."""
-    docs = _terms_of(split_corpus(spark, data_dir))
+    docs = _terms_of(written_corpus(spark, data_dir, "doc_id", "split", "label", "text"))
     fitted = fit_terms(docs.where(F.col("split") == "train"))
     return transform_tfidf(docs, fitted)
 
@@ -221,12 +223,9 @@ def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     encoding, term fit and weights); the encoded rows are written too, so the padding length and
     the result come from one encoding pass.
     """
-    docs_path = work_path(spark, "featurize_documents")
-    split_corpus(spark, data_dir).select(
-        "doc_id", "split", "label",
-        prepend_title(F.col("title"), F.col("text")).alias("document"),
-    ).write.mode("error").parquet(docs_path)
-    docs = spark.read.parquet(docs_path)
+    docs = written_corpus(spark, data_dir, "doc_id", "split", "label",
+                          prepend_title(F.col("title"), F.col("text")).alias("document"),
+                          name="featurize_documents")
     words = docs.select("doc_id", "split", "label",
                         tokenize_words(F.col("document")).alias("tokens"))
     vocab = fit_vocabulary(words.where(F.col("split") == "train"), chunk_id=None)

@@ -7,7 +7,7 @@ only shuffle of the text is the one that drops redeliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textlake.operators.chunks import chunk_words, clean_chunks
@@ -42,6 +42,22 @@ def split_corpus(spark: SparkSession, data_dir: str, frac: float = TRAIN_SHARE,
                         keys=corpus_keys(spark, data_dir).select("doc_id"))
 
 
+def written_corpus(spark: SparkSession, data_dir: str, *columns: str | Column,
+                   name: str = "corpus", where: Column | None = None) -> DataFrame:
+    """Chosen columns of the split corpus, written once to the shared work folder and read back.
+
+    Jobs that pass over the corpus several times (a fit, then scoring) read this table instead
+    of repeating the deduplicating shuffle of the feeds for every pass, and a lost executor
+    recomputes at most the read of its own files.
+    """
+    path = work_path(spark, name)
+    rows = split_corpus(spark, data_dir)
+    if where is not None:
+        rows = rows.where(where)
+    rows.select(*columns).write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
 def chunk_table(spark: SparkSession, data_dir: str, n: int = CHUNK_WORDS,
                 html_first: bool = False) -> DataFrame:
     """Cleaned chunks ``doc_id, chunk_id, split, label, text`` of both splits (not written)."""
