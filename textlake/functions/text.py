@@ -13,9 +13,10 @@ from textlake.functions.patterns import (
     CLEAN_OUTSIDE_ALPHABET,
     HTML_ENTITIES,
     HTML_MARKUP,
-    TERM_TOKEN,
-    WHITESPACE_TOKEN,
-    WORD_TOKEN,
+    TERM_MIN_CHARS,
+    TERM_SEPARATOR,
+    WHITESPACE_SEPARATOR,
+    WORD_SEPARATOR,
 )
 
 PREFIX_SEPARATOR = " -"
@@ -59,20 +60,29 @@ def clean_text(c: Column | str, html_first: bool = False) -> Column:
     return keep_letters(lowercase(col))
 
 
+def _runs_between(col: Column, separator: str, min_chars: int = 1) -> Column:
+    """The pieces of ``col`` between runs of ``separator``, keeping pieces of ``min_chars`` or
+    more characters: the maximal runs of the other characters. Null stays null."""
+    pieces = F.split(col, separator)
+    if min_chars <= 1:
+        return F.filter(pieces, lambda t: t != F.lit(""))
+    return F.filter(pieces, lambda t: F.length(t) >= F.lit(min_chars))
+
+
 def tokenize_whitespace(c: Column | str) -> Column:
     """Split on runs of Unicode white space; null stays null and blank text gives []."""
-    return F.regexp_extract_all(_col(c), F.lit(WHITESPACE_TOKEN), 0)
+    return _runs_between(_col(c), WHITESPACE_SEPARATOR)
 
 
 def tokenize_words(c: Column | str, lower: bool = True) -> Column:
     """Word tokens: runs of characters other than tab, newline and ASCII punctuation except '."""
     col = lowercase(c) if lower else _col(c)
-    return F.regexp_extract_all(col, F.lit(WORD_TOKEN), 0)
+    return _runs_between(col, WORD_SEPARATOR)
 
 
 def tokenize_terms(c: Column | str) -> Column:
     """TF-IDF terms: lower-cased runs of two or more Unicode letters, digits or underscores."""
-    return F.regexp_extract_all(lowercase(c), F.lit(TERM_TOKEN), 0)
+    return _runs_between(lowercase(c), TERM_SEPARATOR, TERM_MIN_CHARS)
 
 
 def remove_stop_words(tokens: Column | str, words: Iterable[str]) -> Column:

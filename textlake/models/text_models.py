@@ -25,9 +25,10 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Same term pattern as textlake.functions.patterns.TERM_TOKEN, written as a Spark SQL literal.
-_TERMS_SQL = ("SELECT *, coalesce(regexp_extract_all(lower({text}), '[\\\\p{{L}}\\\\p{{N}}_]{{2,}}', 0), "
-              "array()) AS _terms FROM __THIS__")
+# Same terms as textlake.functions.text.tokenize_terms (pieces of two or more characters between
+# runs of TERM_SEPARATOR), written as a Spark SQL statement.
+_TERMS_SQL = ("SELECT *, coalesce(filter(split(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}_]+'), "
+              "t -> length(t) >= 2), array()) AS _terms FROM __THIS__")
 
 
 def tfidf_features(terms: DataFrame, text: str = "text", out: str = "features") -> PipelineModel:
