@@ -15,6 +15,8 @@ CASES = [
     ("majority_baseline", cj.majority_baseline, cj.MAJORITY_BASELINE_SQL),
     ("truncated_chunks", cj.truncated_chunks, cj.TRUNCATED_CHUNKS_SQL),
     ("cross_split_duplicates", cj.cross_split_duplicates, cj.CROSS_SPLIT_DUPLICATES_SQL),
+    ("article_length_by_label_and_split", cj.article_length_by_label_and_split,
+     cj.ARTICLE_LENGTH_BY_LABEL_AND_SPLIT_SQL),
 ]
 
 

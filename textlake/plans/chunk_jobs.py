@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textlake.functions.text import tokenize_whitespace, tokenize_words
+from textlake.functions.text import clean_text, tokenize_whitespace, tokenize_words
 from textlake.plans.pipeline import (
     CHUNKS_SQL,
+    CLEAN_OUTSIDE_RE2,
+    CORPUS_SQL,
     WHITESPACE_TOKEN_RE2,
     WORD_TOKEN_RE2,
     chunk_table,
     read_chunk_table,
+    split_corpus,
     write_chunk_table,
 )
 from textlake.session import work_path
@@ -49,6 +52,20 @@ def holdout_chunk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("n_tokens").cast("int").alias("max_tokens")))
 
 
+def article_length_by_label_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split of the 80/20 article split and class: articles, white-space tokens of the
+    whole cleaned articles, their mean and the longest article, to check that the split keeps
+    the length profiles of the classes alike. Null or blank text counts as 0 tokens.
+
+    One hash aggregate with map-side combining over the article rows; only the text column is
+    read besides the keys."""
+    docs = split_corpus(spark, data_dir).select("split", "label", "text")
+    n = F.coalesce(F.size(tokenize_whitespace(clean_text(F.col("text")))), F.lit(0))
+    return docs.select("split", "label", n.alias("_n")).groupBy("split", "label").agg(
+        F.count(F.lit(1)).alias("n_articles"), F.sum("_n").cast("long").alias("n_tokens"),
+        F.avg("_n").alias("mean_tokens"), F.max("_n").cast("int").alias("max_tokens"))
+
+
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct white-space tokens in the cleaned training chunks."""
     tokens = (chunk_table(spark, data_dir).where(F.col("split") == "train")
@@ -153,3 +170,14 @@ CROSS_SPLIT_DUPLICATES_SQL = "WITH " + CHUNKS_SQL + """,
 train AS (SELECT text, count(*) AS n_train_copies FROM chunks WHERE split = 'train' GROUP BY text)
 SELECT h.doc_id, h.chunk_id, h.label, t.n_train_copies
 FROM chunks h JOIN train t ON h.text = t.text WHERE h.split = 'holdout'"""
+
+ARTICLE_LENGTH_BY_LABEL_AND_SPLIT_SQL = "WITH " + CORPUS_SQL + f""",
+lengths AS (
+  SELECT split, label,
+         coalesce(len(regexp_extract_all(
+           regexp_replace(lower(text), '{CLEAN_OUTSIDE_RE2}', ' ', 'g'), '{_WS}')), 0) AS n
+  FROM split_corpus
+)
+SELECT split, label, count(*) AS n_articles, CAST(sum(n) AS BIGINT) AS n_tokens,
+       avg(n) AS mean_tokens, CAST(max(n) AS INTEGER) AS max_tokens
+FROM lengths GROUP BY split, label"""
