@@ -85,7 +85,8 @@ def dense_probability(model, df: DataFrame, features: str = "features",
 
 
 def fit_word_vectors(tokens: DataFrame, column: str = "tokens", dim: int = 100,
-                     min_count: int = 5, seed: int = 42, partitions: int | None = None) -> DataFrame:
+                     min_count: int = 5, seed: int = 42,
+                     partitions: int | None = None) -> DataFrame:
     """``word, vector``: skip-gram word vectors of every word seen ``min_count`` times or more.
 
     Training is spread over ``partitions`` tasks (the default parallelism by default) rather

@@ -17,7 +17,8 @@ from textlake.functions.text import clean_text, tokenize_whitespace
 _WORDS = "_words"
 
 
-def chunk_words(df: DataFrame, n: int = 500, text: str = "text", chunk_id: str = "chunk_id") -> DataFrame:
+def chunk_words(df: DataFrame, n: int = 500, text: str = "text",
+                chunk_id: str = "chunk_id") -> DataFrame:
     """One row per block of ``n`` raw words; null, empty or blank text gives no rows.
 
     ``chunk_id`` counts from 0 within each document. All other columns are carried along.

@@ -137,7 +137,8 @@ def kth_cutoffs(df: DataFrame, order_cols: Sequence[str], ranks: Mapping, radix:
     return result
 
 
-def at_or_below(cutoffs: Mapping, order_cols: Sequence[str], group_col: str | None = None) -> Column:
+def at_or_below(cutoffs: Mapping, order_cols: Sequence[str],
+                group_col: str | None = None) -> Column:
     """Boolean column: the row compares at or below its group's cutoff (false for ``None``)."""
     order_cols = list(order_cols)
     if group_col is None:

@@ -91,7 +91,8 @@ def sample_exact(df: DataFrame, frac: float = 0.8, seed: int = 100,
             .drop(_HASH))
 
 
-def holdout_complement(df: DataFrame, sample: DataFrame, key: str | Sequence[str] = "doc_id") -> DataFrame:
+def holdout_complement(df: DataFrame, sample: DataFrame,
+                       key: str | Sequence[str] = "doc_id") -> DataFrame:
     """Rows of ``df`` whose key is not in ``sample``."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.join(sample.select(*keys), keys, "left_anti")

@@ -18,7 +18,12 @@ from textlake.functions.text import (
     tokenize_whitespace,
     tokenize_words as word_tokens,
 )
-from textlake.operators.corpus import CORPUS_COLUMNS, build_corpus, label_feeds, with_prediction_slot
+from textlake.operators.corpus import (
+    CORPUS_COLUMNS,
+    build_corpus,
+    label_feeds,
+    with_prediction_slot,
+)
 from textlake.operators.duplicates import copy_groups, upsert_by_key
 from textlake.operators.profile import (
     category_counts,
