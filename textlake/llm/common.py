@@ -3,6 +3,8 @@ connected components."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,27 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda w: w != "")
 
 
+#: Rows of a small table that may be broadcast; its columns must be keys or short lists.
+BROADCAST_ROWS = 500_000
+
+
+def join_rows(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``large`` joined with ``small``, a written table with one row per key.
+
+    ``small`` is counted first: up to ``BROADCAST_ROWS`` rows are broadcast, so that wide texts in
+    ``large`` stay where they are; beyond that both sides are shuffled. The result is the same.
+    """
+    return large.join(F.broadcast(small) if small.count() <= BROADCAST_ROWS else small, keys, how)
+
+
+def routing_masks(max_bits: int, blocks: int) -> list[int]:
+    """Signed 64-bit masks such that any two values that differ in at most ``max_bits`` bits agree
+    under at least one: every choice of all but ``max_bits`` of ``blocks`` runs of bits."""
+    runs = [range(64 * i // blocks, 64 * (i + 1) // blocks) for i in range(blocks)]
+    masks = [sum(1 << bit for run in kept for bit in run) for kept in combinations(runs, blocks - max_bits)]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 60) -> DataFrame:
     """``node, component`` of every node in ``edges`` (``a``, ``b``; longs or strings), where the
     component is its smallest node.

@@ -11,7 +11,6 @@ its links, never all pairs, and components are joined up across keys.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from textlake.llm.common import connected_components, read_table, written
+from textlake.llm.common import connected_components, read_table, routing_masks, written
 from textlake.session import ship_package
 
 SHINGLE_WORDS = 3
@@ -122,23 +121,12 @@ def forest(values: np.ndarray, max_bits: int = MAX_BITS, block: int = 1024) -> t
     return ordered[linked], ordered[root[linked]]
 
 
-def _routing_masks(max_bits: int) -> list[int]:
-    """Bit masks such that any two values within ``max_bits`` agree on at least one of them."""
-    blocks = np.array_split(np.arange(64), 2 * max_bits)
-    return [sum(1 << int(bit) for block in kept for bit in block)
-            for kept in combinations(blocks, max_bits)] if max_bits else [(1 << 64) - 1]
-
-
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
 def near_links(distinct: DataFrame, max_bits: int = MAX_BITS, part_rows: int = PART_ROWS) -> DataFrame:
     """Links ``a``, ``b`` between the distinct values of ``fingerprint`` that connect every two
     values within ``max_bits``, directly or through others."""
     ship_package(distinct.sparkSession)
-    keys = F.array(*[F.struct(F.lit(i).alias("route"), F.col("fingerprint").bitwiseAND(_signed(mask)).alias("bits"))
-                     for i, mask in enumerate(_routing_masks(max_bits))])
+    keys = F.array(*[F.struct(F.lit(i).alias("route"), F.col("fingerprint").bitwiseAND(mask).alias("bits"))
+                     for i, mask in enumerate(routing_masks(max_bits, 2 * max_bits or 1))])
     routed = distinct.select("fingerprint", F.explode(keys).alias("key")).select("fingerprint", "key.*")
     large = (routed.groupBy("route", "bits").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > part_rows)
              .select("route", "bits", F.ceil(F.col("n") / part_rows).cast("int").alias("parts")))
