@@ -38,6 +38,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def default_ranks() -> dict[bytes, int]:
+    """The ranks of ``RANKS_FILE`` in the folder that ``TOKENIZER_DIR`` names."""
+    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
 class RankQueue:
     """Positions by merge rank, for one piece at a time; empty between pieces.
 
@@ -230,10 +235,9 @@ def decode_ids(docs: DataFrame, ranks: dict[bytes, int], ids_col: str = "token_i
     return rows.mapInArrow(decode, rows.drop(bytes_col).schema.add(bytes_col, BinaryType()))
 
 
-def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encoded_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: ``doc_id``, its number of tokens, digests of its ids and of the decoded
-    bytes, by the rank file in ``tokenizer_dir`` (``TOKENIZER_DIR`` unless given)."""
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    bytes."""
     encoded = encode_texts(docs.select("doc_id", "text"), ranks)
     return decode_ids(encoded, ranks).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
@@ -243,4 +247,4 @@ def encoded_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every text of the ``documents`` table."""
-    return encoded_documents(read_table(spark, data_dir, "documents"))
+    return encoded_documents(read_table(spark, data_dir, "documents"), default_ranks())

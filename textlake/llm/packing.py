@@ -7,7 +7,6 @@ are split without loss, and the segments of a row say where each comes from.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from textlake.llm.byte_bpe import RANKS_FILE, SPLIT_PATTERN, read_ranks
+from textlake.llm.byte_bpe import SPLIT_PATTERN, default_ranks
 from textlake.llm.common import read_table
 from textlake.session import ship_package
 
@@ -130,5 +129,5 @@ def pack_texts(docs: DataFrame, ranks: dict[bytes, int], end_id: int, id_col: st
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in rows of 2,048 ids of the vocabulary in ``TOKENIZER_DIR``; the first id after
     the vocabulary ends each document."""
-    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    ranks = default_ranks()
     return pack_texts(read_table(spark, data_dir, "documents"), ranks, end_id=max(ranks.values()) + 1)
