@@ -115,7 +115,7 @@ def prepend_title(title: Column | str, text: Column | str, sep: str = "") -> Col
 
 def is_blank(c: Column | str) -> Column:
     """True for empty text or text made only of Unicode white space; null for null."""
-    return F.size(tokenize_whitespace(c)) == 0
+    return F.size(tokenize_whitespace(c)) <= 0
 
 
 def pad_sequence(ids: Column | str, max_len: int | Column) -> Column:

@@ -41,4 +41,4 @@ def clean_chunks(df: DataFrame, text: str = "text", html_first: bool = False) ->
 
 def token_counts(df: DataFrame, text: str = "text", name: str = "n_tokens") -> DataFrame:
     """Add the number of white-space tokens of ``text`` (0 for null)."""
-    return df.withColumn(name, F.coalesce(F.size(tokenize_whitespace(F.col(text))), F.lit(0)))
+    return df.withColumn(name, F.greatest(F.size(tokenize_whitespace(F.col(text))), F.lit(0)))

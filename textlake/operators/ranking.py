@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 _GROUP = "_rank_group"
 _RADIX = "_rank_radix"
-_LONG_SAFE = 1 << 62
 
 
 def md5_radix(hex_col: Column) -> Column:
@@ -47,10 +46,9 @@ def lexicographic_le(cols: Sequence[str], values: Sequence) -> Column:
 
 
 def _bucket_of(lo: int, width: int) -> Column:
-    offset = F.col(_RADIX) - F.lit(lo)
-    if width == 1:
-        return offset
-    return F.floor(offset / F.lit(width)).cast("long")
+    # Exact integers: the distance between two longs can exceed a long, and doubles round it.
+    offset = F.col(_RADIX).cast("decimal(20,0)") - F.lit(lo)
+    return F.call_function("div", offset, F.lit(width))
 
 
 def radix_stats(df: DataFrame, radix: Column, group_col: str | None = None) -> dict:
@@ -96,8 +94,6 @@ def kth_cutoffs(df: DataFrame, order_cols: Sequence[str], ranks: Mapping, radix:
 
     while any(n > exact_rows and hi > lo for lo, hi, _, n in state.values()):
         refine = {g: s for g, s in state.items() if s[3] > exact_rows and s[1] > s[0]}
-        if any(s[1] - s[0] >= _LONG_SAFE for s in refine.values()):
-            raise ValueError("radix range too wide; use a radix below 2**62")
         case, cond = None, None
         widths = {}
         for g, (lo, hi, _, _) in refine.items():

@@ -57,13 +57,10 @@ def stratified_quotas(counts: Mapping, n_out: int) -> dict:
     return quotas
 
 
-def _check_classes(counts: Mapping, n_out: int) -> None:
+def _check_classes(counts: Mapping) -> None:
     small = sorted(c for c, n in counts.items() if n < 2)
     if small:
         raise ValueError(f"classes {small} have fewer than 2 rows; cannot stratify")
-    total = sum(counts.values())
-    if n_out < len(counts) or total - n_out < len(counts):
-        raise ValueError("each side of a stratified split needs at least one row per class")
 
 
 def _keys(df: DataFrame, key_cols: Sequence[str], seed, label: str | None) -> DataFrame:
@@ -121,7 +118,7 @@ def _stratified_flag(keyed: DataFrame, key_cols: list[str], label: str, frac_out
     counts = {g: n for g, (_, _, n) in stats.items()}
     n_out = ceil_of(frac_out, sum(counts.values()))
     if strict:
-        _check_classes(counts, n_out)
+        _check_classes(counts)
     quotas = stratified_quotas(counts, n_out)
     order = [_HASH] + key_cols
     cut = kth_cutoffs(keyed, order, quotas, radix, group_col=label, stats=stats)

@@ -26,7 +26,7 @@ from textlake.session import work_path
 
 
 def _ws_tokens(text: str = "text"):
-    return F.coalesce(F.size(tokenize_whitespace(F.col(text))), F.lit(0))
+    return F.greatest(F.size(tokenize_whitespace(F.col(text))), F.lit(0))
 
 
 def clean_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def article_length_by_label_and_split(spark: SparkSession, data_dir: str) -> Dat
     One hash aggregate with map-side combining over the article rows; only the text column is
     read besides the keys."""
     docs = split_corpus(spark, data_dir).select("split", "label", "text")
-    n = F.coalesce(F.size(tokenize_whitespace(clean_text(F.col("text")))), F.lit(0))
+    n = F.greatest(F.size(tokenize_whitespace(clean_text(F.col("text")))), F.lit(0))
     return docs.select("split", "label", n.alias("_n")).groupBy("split", "label").agg(
         F.count(F.lit(1)).alias("n_articles"), F.sum("_n").cast("long").alias("n_tokens"),
         F.avg("_n").alias("mean_tokens"), F.max("_n").cast("int").alias("max_tokens"))
@@ -114,7 +114,7 @@ def truncated_chunks(spark: SparkSession, data_dir: str, max_len: int = 500) ->
     """Per split and label: chunks, and chunks with more than ``max_len`` word tokens after
     cleaning, whose start padding would cut."""
     chunks = chunk_table(spark, data_dir).withColumn(
-        "_n", F.coalesce(F.size(tokenize_words(F.col("text"))), F.lit(0)))
+        "_n", F.greatest(F.size(tokenize_words(F.col("text"))), F.lit(0)))
     return chunks.groupBy("split", "label").agg(
         F.count(F.lit(1)).alias("n_chunks"),
         F.sum(F.when(F.col("_n") > max_len, 1).otherwise(0)).cast("long").alias("n_truncated"))

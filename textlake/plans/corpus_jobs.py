@@ -168,14 +168,16 @@ def remove_stop_words(spark: SparkSession, data_dir: str, list_name: str = "core
     if len(small) <= STOP_LIST_LITERAL_LIMIT:
         return docs.select("doc_id", drop_listed("tokens", [r["word"] for r in small])
                            .alias("tokens"))
-    exploded = docs.select("doc_id", F.posexplode_outer("tokens").alias("pos", "word"))
+    exploded = docs.select("doc_id", F.col("tokens").isNull().alias("_null"),
+                           F.posexplode_outer("tokens").alias("pos", "word"))
     kept = exploded.join(words.withColumn("_stop", F.lit(True)), "word", "left")
     return (kept.groupBy("doc_id")
             .agg(F.array_sort(F.collect_list(F.when(F.col("_stop").isNull() & F.col("word")
                                                     .isNotNull(), F.struct("pos", "word"))))
                  .alias("_t"),
-                 F.max(F.col("pos").isNull() & F.lit(True)).alias("_none"))
-            .select("doc_id", F.transform("_t", lambda x: x["word"]).alias("tokens")))
+                 F.max("_null").alias("_null"))
+            .select("doc_id", F.when(~F.col("_null"), F.transform("_t", lambda x: x["word"]))
+                    .alias("tokens")))
 
 
 def strip_html(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +263,7 @@ def approx_token_quantiles(spark: SparkSession, data_dir: str,
     """Approximate median, 90th and 99th percentile of cleaned article length in tokens, per
     class, from a bounded-memory quantile sketch (rank error at most 1/accuracy)."""
     docs = corpus(spark, data_dir).select("label", "text")
-    n = F.coalesce(F.size(tokenize_whitespace(clean_text(F.col("text")))), F.lit(0))
+    n = F.greatest(F.size(tokenize_whitespace(clean_text(F.col("text")))), F.lit(0))
     q = F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy)
     return (docs.groupBy("label").agg(q.alias("_q"))
             .select("label", F.col("_q")[0].cast("int").alias("p50"),

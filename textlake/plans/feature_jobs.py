@@ -62,8 +62,8 @@ def holdout_oov_rate(spark: SparkSession, data_dir: str, num_words: int = NUM_WO
     chunks = materialized_chunks(spark, data_dir)
     vocab = fit_vocabulary(_word_chunks(spark, data_dir, chunks=chunks), num_words=num_words)
     hold = _word_chunks(spark, data_dir, "holdout", chunks)
-    occ = hold.select("label", F.explode("tokens").alias("token"))
-    counted = occ.groupBy("label", "token").agg(F.count(F.lit(1)).alias("_n"))
+    occ = hold.select("label", F.explode_outer("tokens").alias("token"))
+    counted = occ.groupBy("label", "token").agg(F.count("token").alias("_n"))
     hit = counted.join(F.broadcast(vocab.select("token", F.lit(True).alias("_known"))),
                        "token", "left")
     agg = hit.groupBy("label").agg(

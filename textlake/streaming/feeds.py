@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from textlake.models.text_models import class1_probability
 from textlake.operators.chunks import chunk_words, clean_chunks
 from textlake.operators.corpus import CORPUS_COLUMNS, FAKE, REAL, split_source_prefix, with_label
+from textlake.session import path_exists
 from textlake.sources.feeds import FEED_SCHEMA, check_schema, table_path
 
 FEEDS = (("real_news", REAL), ("fake_news", FAKE))
@@ -28,7 +29,7 @@ def read_feed_stream(spark: SparkSession, data_dir: str, name: str,
                      files_per_trigger: int | None = None) -> DataFrame:
     """One feed of ``data_dir`` as a stream of its Parquet files named ``<name>*.parquet``."""
     sample = table_path(data_dir, name)
-    if os.path.exists(sample):
+    if path_exists(spark, sample):
         check_schema(spark.read.parquet(sample).schema, FEED_SCHEMA, sample)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
