@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textlake.functions.text import clean_text, tokenize_whitespace
 from textlake.plans import corpus_jobs as cj
-from textlake.plans.pipeline import corpus
+from textlake.plans.pipeline import corpus, split_corpus
 from tests.oracle import assert_same
 
 CASES = [
@@ -30,6 +30,7 @@ CASES = [
     ("tokenize_words", cj.tokenize_words, cj.TOKENIZE_WORDS_SQL),
     ("remove_stop_words", cj.remove_stop_words, cj.REMOVE_STOP_WORDS_SQL),
     ("strip_html", cj.strip_html, cj.STRIP_HTML_SQL),
+    ("clean_articles", cj.clean_articles, cj.CLEAN_ARTICLES_SQL),
     ("tail_split", cj.tail_split, cj.TAIL_SPLIT_SQL),
     ("merge_new_articles", cj.merge_new_articles, cj.MERGE_NEW_ARTICLES_SQL),
 ]
@@ -93,3 +94,17 @@ def test_approx_token_quantiles_rank_bound(spark, sf001):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks, (label, col, v)
             assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * m + 1e-9
+
+
+def test_length_quantiles_by_split_hold_their_rank(spark, sf001):
+    n = F.size(tokenize_whitespace(clean_text(F.coalesce("text", F.lit("")))))
+    lengths: dict[tuple, list[int]] = {}
+    for split, label, size in split_corpus(spark, sf001).select("split", "label", n).collect():
+        lengths.setdefault((split, label), []).append(size)
+    found = cj.article_length_quantiles_by_split(spark, sf001).collect()
+    assert {(r.split, r.label) for r in found} == set(lengths) and len(found) == len(lengths)
+    for row in found:
+        ordered = sorted(lengths[row.split, row.label])
+        for q, value in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            ranks = [i for i, size in enumerate(ordered, 1) if size == value]
+            assert min(abs(i - math.ceil(q * len(ordered))) for i in ranks) <= max(1, 0.001 * len(ordered))

@@ -43,3 +43,9 @@ def test_text_jobs_stay_on_the_jvm(spark, sf0001, name, build):
     plan = _plan(build(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES), plan
     assert not _global_windows(plan), plan
+
+
+@pytest.mark.parametrize("build", [chunk_jobs.vocabulary_size, chunk_jobs.article_length_by_label_and_split])
+def test_text_jobs_read_only_the_key_and_the_text(spark, sf0001, build):
+    schemas = {line.split("ReadSchema: ")[1] for line in _plan(build(spark, sf0001)).splitlines() if "ReadSchema" in line}
+    assert schemas == {"struct<article_id:bigint,text:string>"}

@@ -48,10 +48,11 @@ def split_source_prefix(df: DataFrame, sep: str = PREFIX_SEPARATOR, text: str =
 
 
 def deduplicate(df: DataFrame, key: str = "article_id") -> DataFrame:
-    """Drop exact redeliveries. Copies of a key are identical rows, so a hash-partitioned
-    ``distinct`` on the key's partitioning removes them in one shuffle and leaves the result
-    hash-partitioned by the key."""
-    return df.repartition(key).distinct()
+    """Drop exact redeliveries. Copies of a key are identical rows, so any one of them may stay.
+
+    Only the key is compared: columns that a job does not use are neither read nor shuffled. One
+    shuffle leaves the result hash-partitioned by the key."""
+    return df.repartition(key).dropDuplicates([key])
 
 
 def label_feeds(real: DataFrame, fake: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ from textlake.plans.pipeline import (
     TRAIN_SHARE,
     corpus,
     corpus_keys,
+    split_corpus,
 )
 from textlake.session import work_path
 from textlake.sources.feeds import read_feeds, read_table
@@ -271,6 +272,27 @@ def approx_token_quantiles(spark: SparkSession, data_dir: str,
                     F.col("_q")[2].cast("int").alias("p99")))
 
 
+def article_length_quantiles_by_split(spark: SparkSession, data_dir: str,
+                                      accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of cleaned article length in tokens, per side
+    of the 80/20 article split and class, to compare the tails of the two sides. Null or blank
+    text has length 0 and counts. The rank error is at most 1/accuracy of a group."""
+    docs = split_corpus(spark, data_dir).select("split", "label", "text")
+    n = F.coalesce(F.size(tokenize_whitespace(clean_text(F.coalesce("text", F.lit(""))))), F.lit(0))
+    q = F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy)
+    return (docs.groupBy("split", "label").agg(q.alias("_q"))
+            .select("split", "label", *[F.col("_q")[i].cast("int").alias(name)
+                                        for i, name in enumerate(("p50", "p90", "p99"))]))
+
+
+def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned text of every whole article. Markup is removed and entities are decoded before the
+    letters are filtered, so tag names, scripts and links do not stay behind as words. Null and
+    empty texts stay as they are."""
+    return corpus(spark, data_dir).select("doc_id", "label",
+                                          clean_text("text", html_first=True).alias("text"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 _WS = WHITESPACE_TOKEN_RE2
 _TRIM = r"^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$"
@@ -355,6 +377,15 @@ FROM (SELECT DISTINCT article_id, text FROM real_news
       UNION SELECT DISTINCT article_id, text FROM fake_news)
 WHERE strpos(text, '<') > 0 OR strpos(text, '&') > 0"""
 
+CLEAN_ARTICLES_SQL = "WITH " + CORPUS_SQL + f"""
+SELECT doc_id, label, regexp_replace(lower(
+  replace(replace(replace(replace(replace(replace(replace(replace(
+    regexp_replace(text, '(?is)<script\\b.*?</script>|<style\\b.*?</style>|<!--.*?-->|<[a-z/!][^>]*>',
+                   '', 'g'),
+    '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&nbsp;', chr(160)),
+    '&copy;', '©'), '&middot;', '·'), '&amp;', '&')), '{CLEAN_OUTSIDE_RE2}', ' ', 'g') AS text
+FROM corpus"""
+
 TAIL_SPLIT_SQL = """
 SELECT doc_id, label, CASE WHEN row_number() OVER (ORDER BY doc_id) <= floor(0.7 * count(*) OVER ())
                            THEN 'train' ELSE 'validation' END AS split
