@@ -42,3 +42,13 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert set(kept) == {*range(26), *range(100, 140), None}
     assert kept[3] == text(3) and kept[100] == text(30)
     assert q.judge_documents(docs.where(F.lit(False))).count() == 0
+
+
+def test_every_line_of_a_template_goes(spark):
+    template = ["Home news sport weather", "All rights reserved", "Sign up for our letter", "Contact the editors", "Most read today"]
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    own = [" ".join(f"{letters[n % 26]}{letters[n // 26]}{x}" for x in letters) for n in range(40)]
+    docs = spark.createDataFrame([(n, "\n".join([*template, text]), "host") for n, text in enumerate(own)],
+                                 "doc_id long, text string, source string")
+    limits = {"line_documents": 30, "line_share": 0.9}  # only a count of all forty documents is over them
+    assert {r.doc_id: r.text for r in q.apply_rules(docs, **limits).collect()} == dict(enumerate(own))

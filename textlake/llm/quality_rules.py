@@ -2,7 +2,8 @@
 
 A normalised line that occurs in too many documents of one host is boilerplate and is removed; a
 document that has too few words left is rejected. Documents that look like copies of each other
-count once, so that the text of a much-copied document doesn't turn into boilerplate.
+count once, so that the text of a much-copied document doesn't turn into boilerplate. Copies are told
+by a line that few documents have, because documents of one template share all the others.
 """
 
 from __future__ import annotations
@@ -87,18 +88,22 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.monotonically_increasing_id().alias("row"), *row_keys("id", "text", "host"), "id", F.xxhash64("host").alias("host"), "n_words",
                 "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"), "text_statistics")
 
-    # The least other line of a document stands for the document: copies share it.
-    order = F.array_sort(F.array_distinct(F.transform("lines", lambda x: x["line"])))
-    lines = measured.withColumn("_order", order).select(
-        "row", "host", F.get("_order", F.lit(0)).alias("least"), F.get("_order", F.lit(1)).alias("next"),
-        F.inline("lines"))
+    lines = measured.select("row", "host", F.inline("lines"))
     sizes = measured.groupBy("host").agg(F.count(F.lit(1)).alias("n_host"))
-    frequent = (lines.select("host", "line", F.when(F.col("line") == F.col("least"), F.col("next"))
-                             .otherwise(F.col("least")).alias("document")).distinct()
-                .groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
-                .where(F.col("n_documents") > line_documents)
-                .join(sizes, "host")
+
+    def over_limits(seen: DataFrame) -> DataFrame:
+        return (seen.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n_documents"))
+                .where(F.col("n_documents") > line_documents).join(sizes, "host")
                 .where(F.col("n_documents") > line_share * F.col("n_host")).select("host", "line"))
+
+    # Only lines in enough documents, copies included, can be boilerplate. A document is told from
+    # others by its least line that isn't among them, or by its least line if all are: copies share it.
+    own = F.transform("lines", lambda x: x["line"])
+    common = written(over_limits(measured.select("host", F.explode(F.array_distinct(own)).alias("line"))), "common_lines")
+    held = written(lines.join(common, ["host", "line"]).groupBy("row").agg(F.collect_set("line").alias("common")), "held_lines")
+    told = (measured.select("row", "host", own.alias("own")).join(held, "row")
+            .withColumn("document", F.coalesce(F.array_min(F.array_except("own", "common")), F.array_min("own"))))
+    frequent = over_limits(told.select("host", F.explode("common").alias("line"), "document").distinct())
     removed = (lines.join(frequent, ["host", "line"])
                .groupBy("row").agg(F.sum("n_words").alias("n_removed_words"),
                                    F.collect_set("line").alias("removed_lines")))
