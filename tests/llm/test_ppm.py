@@ -69,3 +69,17 @@ def test_held_out_texts_and_odd_rows(spark):
     assert {r.n_tokens for r in found if r.doc_id in (None, 1000)} == {1}
     empty = ppm.compared_scores(spark.createDataFrame([], "doc_id long, text string"))
     assert empty.count() == 0
+
+
+def test_scores_use_every_context_however_few_are_broadcast(spark, monkeypatch):
+    random.seed(5)
+    monkeypatch.setattr(ppm, "PART_NODES", 400)
+    rows = [(i, " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(20))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = ppm.compared_scores(docs, head_runs=50).collect()
+    held = {r.doc_id for r in found if r.held_out}
+    model = ppm.PartialMatchModel(_counts([t.encode() + b"\n" for i, t in rows if i not in held], 1))
+    texts = dict(rows)
+    for r in found:
+        whole = model.log_shares(ppm.grams([texts[r.doc_id].encode() + b"\n"])).sum(dtype=float)
+        assert math.isclose(r.score, whole, rel_tol=1e-4)

@@ -24,8 +24,13 @@ from textlake.llm.common import read_table, written
 from textlake.session import ship_package
 
 ORDER = 5
-#: Trie nodes that the model keeps; the rarest go first. Bounds what is broadcast.
-MAX_NODES = 3_000_000
+#: Frequent runs whose scores are broadcast; the others are joined.
+HEAD_RUNS = 3_000_000
+#: Trie nodes that a task looks runs up in, on average.
+PART_NODES = 500_000
+#: Contexts of up to this many bytes go to every task. Longer ones are dealt out by their last bytes,
+#: so that all contexts of a run are in one part.
+SHARED_ORDER = 2
 #: Frequent words whose counts are broadcast; the others are joined.
 HEAD_WORDS = 200_000
 #: Bytes of text that a task turns into contexts at once.
@@ -153,6 +158,8 @@ class PartialMatchModel:
         previous = None
         with np.errstate(divide="ignore", invalid="ignore"):
             for length, (runs, n) in enumerate(counts):
+                if not len(runs):
+                    break  # longer contexts have none either
                 order = np.argsort(runs)
                 runs, n = runs[order], n[order].astype(float)
                 contexts, of, kinds = np.unique(runs >> np.uint64(8), return_inverse=True, return_counts=True)
@@ -199,48 +206,89 @@ class PartialMatchModel:
         return out
 
 
-def train_model(counts: DataFrame, max_nodes: int = MAX_NODES) -> PartialMatchModel:
-    """The model of the runs in ``counts`` (see :func:`count_corpus`): at most ``max_nodes`` nodes,
-    chosen by their counts over the whole corpus. Shorter contexts always cover longer ones."""
+def trie_nodes(counts: DataFrame) -> DataFrame:
+    """``length``, ``run``, ``n``: every context in ``counts`` (see :func:`count_corpus`) with the byte
+    after it, and how often it occurs."""
     suffixes = F.array(*[F.struct(F.lit(k).alias("length"), F.col("gram").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("run"))
                          for k in range(ORDER + 1)])
-    nodes = written(counts.where(F.col("gram") >= 0).select("n", F.explode(suffixes).alias("node"))
-                    .groupBy("node.length", "node.run").agg(F.sum("n").alias("n")), "trie_nodes")
-    table = most_frequent(nodes, max_nodes).toArrow()
-    length, run, n = (table.column(c).to_numpy() for c in ("length", "run", "n"))
-    return PartialMatchModel([(run[length == k].astype(np.uint64), n[length == k]) for k in range(ORDER + 1)])
+    return written(counts.where(F.col("gram") >= 0).select("n", F.explode(suffixes).alias("node"))
+                   .groupBy("node.length", "node.run").agg(F.sum("n").alias("n")), "trie_nodes")
 
 
-def score_texts(docs: DataFrame, model: PartialMatchModel, words: dict[str, int] | None = None,
+def frequent_shares(nodes: DataFrame, most: int = HEAD_RUNS) -> tuple[Lookup, np.ndarray]:
+    """The most frequent runs of full length, and log10 of the share of each in its context."""
+    runs = nodes.where(F.col("length") == ORDER).select("run", "n", F.shiftright("run", 8).alias("context"))
+    totals = runs.groupBy("context").agg(F.sum("n").alias("total"))
+    table = (most_frequent(runs, most).join(totals, "context")
+             .select("run", (F.log10(F.col("n") - 0.5) - F.log10("total")).cast("float").alias("share")).toArrow())
+    find = Lookup(table.column("run").to_numpy().astype(np.uint64))
+    return find, table.column("share").to_numpy()[find.order]
+
+
+def run_shares(runs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``gram`` and ``share`` (log10 of the probability of its last byte) of the distinct ``runs``, by
+    all ``nodes`` of the trie."""
+    ship_package(runs.sparkSession)
+
+    def levels(table: pa.Table, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+        length, run, n = (table.column(c).to_numpy() for c in ("length", "run", "n"))
+        return [(run[length == k].astype(np.uint64), n[length == k]) for k in lengths]
+
+    short = levels(nodes.where(F.col("length") <= SHARED_ORDER).toArrow(), range(SHARED_ORDER + 1))
+    shared = runs.sparkSession.sparkContext.broadcast(short)
+    parts = nodes.count() // PART_NODES + 1
+
+    def part(run: str) -> Column:
+        return F.pmod(F.xxhash64(F.shiftright(run, 8).bitwiseAND((1 << 8 * (SHARED_ORDER + 1)) - 1)), F.lit(parts)).alias("part")
+
+    def score(asked: pa.Table, held: pa.Table) -> pa.Table:
+        grams = asked.column("gram").to_numpy()
+        if not len(grams):
+            return pa.table({"gram": pa.array([], pa.int64()), "share": pa.array([], pa.float32())})
+        model = PartialMatchModel(shared.value + levels(held, range(SHARED_ORDER + 1, ORDER + 1)))
+        return pa.table({"gram": grams, "share": model.log_shares(grams.astype(np.uint64))})
+
+    longer = nodes.where(F.col("length") > SHARED_ORDER).select("length", "run", "n", part("run"))
+    return (runs.select("gram", part("gram")).groupBy("part").cogroup(longer.groupBy("part"))
+            .applyInArrow(score, "gram long, share float"))
+
+
+def score_texts(docs: DataFrame, shares: tuple[Lookup, np.ndarray], words: dict[str, int] | None = None,
                 text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lm``: ``score`` (log10 of the probability of the normalised text, its end
-    included), ``n_tokens`` (words and the end), ``counts`` of the tokens in ``words`` and the
-    ``rare`` tokens that aren't there.
+    """``docs`` with ``lm``: ``score`` (the sum of the ``shares`` of the runs in the normalised text, its
+    end included), the ``rare_runs`` that have none there, ``n_tokens`` (words and the end), ``counts``
+    of the tokens in ``words`` and the ``rare`` tokens that aren't there.
 
     Null and empty texts are scored as an end alone. Other columns and repeated rows pass through, a
     column named ``lm`` is replaced, and an empty table stays empty.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((model, {w.encode(): n for w, n in (words or {}).items()}))
+    shared = spark.sparkContext.broadcast((shares, {w.encode(): n for w, n in (words or {}).items()}))
     rest = [c for c in docs.columns if c != "lm"]
-    kind = "struct<score: double, n_tokens: bigint, counts: array<bigint>, rare: array<string>>"
+    kind = "struct<score: double, rare_runs: array<bigint>, n_tokens: bigint, counts: array<bigint>, rare: array<string>>"
     rows, at = docs.select(*rest, F.lit(None).cast(kind).alias("lm")), rest.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, frequent = shared.value
+        (find, share), frequent = shared.value
         for batch in batches:
             texts = ((w, b" ".join(w) + END) for w in (tokens(t.as_py()) for t in batch.column(at)))
             start = 0
             for chunk in _chunks(texts):
                 starts = np.cumsum([0, *(len(t) for _, t in chunk[:-1])])
-                scores = np.add.reduceat(model.log_shares(grams([t for _, t in chunk])), starts, dtype=float)
+                runs = grams([t for _, t in chunk])
+                place = find.find(runs)
+                known = np.zeros(len(runs))
+                known[place >= 0] = share[place[place >= 0]]
+                scores = np.add.reduceat(known, starts)
+                far = np.flatnonzero(place < 0)
+                rare_runs = np.split(runs[far].astype(np.int64), np.searchsorted(far, starts[1:]))
                 found = []
-                for value, (row, _) in zip(scores.tolist(), chunk):
+                for value, others, (row, _) in zip(scores.tolist(), rare_runs, chunk):
                     row.append(END)
                     counts = [*map(frequent.get, row)]
                     rare = [w.decode() for w, n in zip(row, counts) if n is None]
-                    found.append({"score": value, "n_tokens": len(row), "rare": rare,
+                    found.append({"score": value, "rare_runs": others, "n_tokens": len(row), "rare": rare,
                                   "counts": [n for n in counts if n is not None]})
                 part = batch.slice(start, len(chunk))
                 yield part.set_column(len(rest), "lm", pa.array(found, batch.schema.types[-1]))
@@ -254,11 +302,12 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 1
 
 
-def compared_scores(docs: DataFrame) -> DataFrame:
+def compared_scores(docs: DataFrame, head_runs: int = HEAD_RUNS) -> DataFrame:
     """Model scores of all documents beside those of single-word counts, both learnt from the
     documents that aren't held out.
 
-    ``base_score`` adds log10((c + 0.5) / (N + 0.5 (V + 1))) for every token: its count c among the N
+    The scores of up to ``head_runs`` frequent runs are broadcast and the others joined; the result is
+    the same. ``base_score`` adds log10((c + 0.5) / (N + 0.5 (V + 1))) for every token: its count c among the N
     training tokens of V kinds.
     """
     docs = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
@@ -266,17 +315,22 @@ def compared_scores(docs: DataFrame) -> DataFrame:
     words = counts.where(F.col("gram") < 0).select("word", "n")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("kinds")).first()
     frequent = {r["word"]: r["n"] for r in most_frequent(words, HEAD_WORDS).collect()}
-    scored = written(score_texts(docs, train_model(counts), frequent).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "lm.n_tokens", "lm.score",
+    nodes = trie_nodes(counts)
+    scored = written(score_texts(docs, frequent_shares(nodes, head_runs), frequent).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "lm.n_tokens", "lm.score", "lm.rare_runs",
         F.size("lm.counts").alias("known"), F.aggregate("lm.counts", F.lit(0.0), lambda s, n: s + F.log10(n + 0.5)).alias("logs"),
         "lm.rare"), "model_scores")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word", "left").groupBy("row")
             .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs")))
+    runs = scored.select("row", F.explode("rare_runs").alias("gram"))
+    rare_runs = (runs.join(run_shares(runs.select("gram").distinct(), nodes), "gram")
+                 .groupBy("row").agg(F.sum(F.col("share").cast("double")).alias("rare_score")))
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(rare_runs, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(size["n"]).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * math.log10(size["n"] + 0.5 * (size["kinds"] + 1))).alias("base_score"), "score")
+        (logs - F.col("n_tokens") * math.log10(size["n"] + 0.5 * (size["kinds"] + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
