@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Iterator
 from itertools import chain
 
@@ -31,7 +32,7 @@ PIECE_TOKENS = 4096
 #: Linked id pairs whose counts are sent to all tasks; rarer ones are looked up by a join.
 SHARED_PAIRS = 2_000_000
 #: Characters of texts that a task aligns at once; a longer text is aligned by itself.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 100_000
 
 
 def byte_level_tokens(path: str) -> dict[bytes, int]:
@@ -143,15 +144,27 @@ class Aligned:
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Rows and their texts, the last column, in blocks of about ``BLOCK_CHARS`` characters."""
     for batch in batches:
-        texts = [t or "" for t in batch.column(batch.num_columns - 1).to_pylist()]
-        start = size = 0
-        for i, text in enumerate(texts):
-            if i > start and size + len(text) > BLOCK_CHARS:
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
+        start, texts, size = 0, [], 0
+        for i, value in enumerate(batch.column(batch.num_columns - 1)):
+            text = value.as_py() or ""
+            if texts and size + len(text) > BLOCK_CHARS:
+                yield batch.slice(start, i - start), texts
+                start, texts, size = i, [], 0
+            texts.append(text)
             size += len(text)
         if texts:
-            yield batch.slice(start), texts[start:]
+            yield batch.slice(start), texts
+
+
+_TOKENIZERS: dict[str, Tokenizers] = {}
+
+
+def _tokenizers(key: str, shared) -> Tokenizers:
+    """The worker's tokenizers for the broadcast vocabularies, kept between tasks by ``key``."""
+    if key not in _TOKENIZERS:
+        _TOKENIZERS.clear()
+        _TOKENIZERS[key] = Tokenizers(*shared.value)
+    return _TOKENIZERS[key]
 
 
 def align_texts(docs: DataFrame, byte_tokens: dict[bytes, int], piece_model: bytes,
@@ -166,12 +179,12 @@ def align_texts(docs: DataFrame, byte_tokens: dict[bytes, int], piece_model: byt
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast((byte_tokens, piece_model))
+    shared, key = spark.sparkContext.broadcast((byte_tokens, piece_model)), uuid.uuid4().hex
     rest = [c for c in docs.columns if c not in (text_col, "alignment")]
     kind = pa.struct([("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()), ("links", pa.list_(pa.int64()))])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = Tokenizers(*shared.value)
+        tokenizers = _tokenizers(key, shared)
         for rows, texts in _blocks(batches):
             found = Aligned(tokenizers, texts)
             out = pa.StructArray.from_arrays(
