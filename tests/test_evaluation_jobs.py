@@ -25,6 +25,7 @@ CASES = [
     ("replica_spread", ej.replica_spread, ej.REPLICA_SPREAD_SQL),
     ("holdout_report_by_run", ej.holdout_report_by_run, ej.HOLDOUT_REPORT_BY_RUN_SQL),
     ("article_vote_accuracy", ej.article_vote_accuracy, ej.ARTICLE_VOTE_ACCURACY_SQL),
+    ("most_wrong_chunks", ej.most_wrong_chunks, ej.MOST_WRONG_CHUNKS_SQL),
     ("calibration_bins", ej.calibration_bins, ej.CALIBRATION_BINS_SQL),
     ("holdout_accuracy_without_copies", ej.holdout_accuracy_without_copies,
      ej.HOLDOUT_ACCURACY_WITHOUT_COPIES_SQL),
@@ -95,7 +96,7 @@ def test_report_hand_worked(spark):
 
 
 def test_resume_plan(spark, sf001):
-    plan = {r["run_id"]: r for r in ej.resume_sweep_after_stop(spark, sf001).collect()}
+    plan = {r["run_id"]: r for r in ej.restart_plan(spark, sf001).collect()}
     assert len(plan) == 34
     for r in plan.values():
         assert r["status"] in ("finished", "resume", "start")

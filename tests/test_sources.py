@@ -9,7 +9,13 @@ import tempfile
 
 import pytest
 
-from textlake.sources.feeds import ARTICLE_CSV_SCHEMA, read_articles_csv, write_articles_csv
+from textlake.plans.corpus_jobs import ingest_csv_articles
+from textlake.sources.feeds import (
+    ARTICLE_CSV_SCHEMA,
+    FEED_CSV_SCHEMA,
+    read_articles_csv,
+    write_articles_csv,
+)
 
 # Made-up article rows for the test, with the awkward cases a feed export contains.
 ROWS = [
@@ -43,6 +49,23 @@ def test_na_values_only_when_asked(spark):
     assert nulled["title"] is None and nulled["date"] == "2017-12-31"
 
 
+def test_corpus_from_csv_files(spark):
+    """Every field arrives as written; a row that is delivered twice counts once."""
+    feeds = []
+    for start, name in ((0, "real"), (100, "fake")):
+        rows = [(start + i, *r) for i, r in enumerate(ROWS)] + [(start, *ROWS[0]), (start + 50, "T\\", "A - b\\ - \"c\n", ",", "")]
+        feeds.append(_folder())
+        write_articles_csv(spark.createDataFrame(rows, FEED_CSV_SCHEMA), feeds[-1])
+    got = {r["doc_id"]: r for r in ingest_csv_articles(spark, *feeds).collect()}
+    assert sorted(got) == [*range(6), 50, *range(100, 106), 150]
+    for i, (title, text, subject, date) in enumerate(ROWS):
+        for label, doc_id in ((1, i), (0, 100 + i)):
+            r = got[doc_id]
+            assert (r["label"], r["title"], r["text"], r["subject"], r["date"]) == (label, title, text, subject, date)
+    assert (got[50]["source"], got[50]["text"], got[50]["title"]) == ("A", " b\\ - \"c\n", "T\\")
+    assert (got[150]["source"], got[150]["text"]) == (None, "A - b\\ - \"c\n")
+
+
 def test_header_mismatch_fails(spark):
     path = _folder()
     os.makedirs(path)

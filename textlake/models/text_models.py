@@ -18,7 +18,6 @@ from pyspark.ml.feature import (
     ElementwiseProduct,
     Normalizer,
     SQLTransformer,
-    Word2Vec,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -82,20 +81,3 @@ def dense_probability(model, df: DataFrame, features: str = "features",
     scored = model.transform(df.withColumn("_x", array_to_vector(F.col(features))))
     return scored.withColumn(name, vector_to_array(F.col("_prob"))[1]).drop(
         "_x", "_prob", "_raw", "_pred")
-
-
-def fit_word_vectors(tokens: DataFrame, column: str = "tokens", dim: int = 100,
-                     min_count: int = 5, seed: int = 42,
-                     partitions: int | None = None) -> DataFrame:
-    """``word, vector``: skip-gram word vectors of every word seen ``min_count`` times or more.
-
-    Training is spread over ``partitions`` tasks (the default parallelism by default) rather
-    than MLlib's single partition.
-    """
-    spark = tokens.sparkSession
-    parts = partitions or spark.sparkContext.defaultParallelism
-    w2v = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol=column,
-                   outputCol="_w2v", numPartitions=max(1, parts))
-    model = w2v.fit(tokens.select(column))
-    return model.getVectors().select(
-        "word", vector_to_array(F.col("vector"), "float32").alias("vector"))

@@ -7,7 +7,7 @@ functions over that trial's rows gathered in epoch order: bounded groups, evalua
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PATIENCE = 3
@@ -22,10 +22,12 @@ def latest_log(df: DataFrame) -> DataFrame:
             .where(F.col("_rn") == 1).drop("_rn"))
 
 
-def early_stop(df: DataFrame, patience: int = PATIENCE, min_delta: float = MIN_DELTA,
-               loss: str = "loss") -> DataFrame:
+def early_stop(df: DataFrame, patience: int | Column = PATIENCE,
+               min_delta: float | Column = MIN_DELTA, loss: str = "loss") -> DataFrame:
     """Per trial of a one-split log: the epoch at which early stopping ends it.
 
+    ``patience`` and ``min_delta`` may be columns of the log that hold each run's own settings.
+
     ``best`` starts at +infinity; an epoch improves when ``loss < best - min_delta`` and only
     then moves ``best``; a null loss never improves. After ``patience`` epochs in a row without
     improvement the trial stops at that epoch; otherwise it runs to its last logged epoch.
@@ -35,16 +37,18 @@ def early_stop(df: DataFrame, patience: int = PATIENCE, min_delta: float = MIN_D
                      F.lit(None).cast("int").alias("stop"), F.lit(None).cast("int").alias("last"))
 
     def step(acc, e):
-        better = e["loss"].isNotNull() & (e["loss"] < acc["best"] - F.lit(min_delta))
+        better = e["loss"].isNotNull() & (e["loss"] < acc["best"] - F.col("_delta"))
         wait = F.when(better, F.lit(0)).otherwise(acc["wait"] + 1)
         running = acc["stop"].isNull()
         return F.when(running, F.struct(
             F.when(better, e["loss"]).otherwise(acc["best"]).alias("best"),
             wait.alias("wait"),
-            F.when(wait >= F.lit(patience), e["epoch"]).alias("stop"),
+            F.when(wait >= F.col("_patience"), e["epoch"]).alias("stop"),
             e["epoch"].alias("last"))).otherwise(acc)
 
-    grouped = df.groupBy("trial_id", "run_id").agg(epochs.alias("_e"))
+    grouped = df.groupBy("trial_id", "run_id").agg(
+        epochs.alias("_e"), F.first(F.lit(patience)).alias("_patience"),
+        F.first(F.lit(min_delta)).alias("_delta"))
     folded = grouped.select("trial_id", "run_id", F.aggregate("_e", start, step).alias("_s"))
     best = F.col("_s.best")
     return folded.select(

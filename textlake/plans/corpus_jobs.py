@@ -46,7 +46,7 @@ from textlake.plans.pipeline import (
     split_corpus,
 )
 from textlake.session import work_path
-from textlake.sources.feeds import read_feeds, read_table
+from textlake.sources.feeds import FEED_CSV_SCHEMA, read_articles_csv, read_feeds, read_table
 
 MERGE_CUTOFF = dt.datetime(2017, 1, 1, 0, 0, 0)
 
@@ -60,6 +60,21 @@ def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*CORPUS_COLUMNS)
 
 
+def ingest_csv_articles(spark: SparkSession, real_path: str, fake_path: str) -> DataFrame:
+    """Build the corpus from comma-separated exports of both feeds and write it, one row per
+    article; returns the written table.
+
+    The files have a header and the columns ``article_id, title, text, subject, date``; any other
+    header stops the job. Texts arrive as they were written, with line breaks, quotes and outer white
+    space; an empty field is null. A file with line breaks inside fields is read by one task, so
+    export large feeds as many files.
+    """
+    real, fake = (read_articles_csv(spark, path, FEED_CSV_SCHEMA) for path in (real_path, fake_path))
+    path = work_path(spark, "csv_corpus")
+    build_corpus(real, fake).sortWithinPartitions("doc_id").write.mode("error").parquet(path)
+    return spark.read.parquet(path).select(*CORPUS_COLUMNS)
+
+
 def preview_articles(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` corpus articles by doc_id, for a quick look."""
     return preview(corpus(spark, data_dir),

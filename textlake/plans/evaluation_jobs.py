@@ -24,10 +24,12 @@ from textlake.operators.training_log import (
     latest_log,
     learning_curve,
 )
-from textlake.functions.text import is_blank
+from textlake.functions.text import is_blank, tokenize_whitespace
+from textlake.operators.corpus import REAL, deduplicate, label_feeds, split_source_prefix
 from textlake.operators.duplicates import text_digest
 from textlake.plans.pipeline import CORPUS_SQL, WHITESPACE_TOKEN_RE2, corpus
-from textlake.sources.feeds import read_table
+from textlake.session import work_path
+from textlake.sources.feeds import read_feeds, read_table
 
 LOG_COLUMNS = ["trial_id", "run_id", "epoch", "split", "n", "loss", "accuracy", "logged_at"]
 CONFIG = ["family", "units", "epochs", "batch_size", "chunk_words"]
@@ -109,22 +111,23 @@ def replica_spread(spark: SparkSession, data_dir: str) -> DataFrame:
             .where(F.col("n_runs") >= 2))
 
 
-def resume_sweep_after_stop(spark: SparkSession, data_dir: str, patience: int = PATIENCE,
-                            min_delta: float = MIN_DELTA) -> DataFrame:
-    """The restart plan of an interrupted sweep, one row per configured run.
+def restart_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where an interrupted sweep stands, one row per configured run.
 
     A run's progress is its most recently logged trial: its last logged training epoch and
-    whether early stopping has already ended it. A run is ``finished`` when it stopped early or
-    reached its configured epochs, ``resume`` (from the epoch after its last logged one) when it
-    has a trial that is not finished, and ``start`` when nothing was logged.
+    whether early stopping, with the run's own settings, has already ended it. A run is
+    ``finished`` when it stopped early or reached its configured epochs, ``resume`` (from the epoch
+    after its last logged one) when it has a trial that is not finished, and ``start`` when nothing
+    was logged.
     """
     log = _log(spark, data_dir).where(F.col("split") == "train")
+    runs = read_table(spark, data_dir, "sweep_runs").select(
+        "run_id", "family", "epochs", "patience", "min_delta")
     last_trial = (log.groupBy("run_id").agg(
         F.max_by("trial_id", F.struct("logged_at", "trial_id")).alias("trial_id")))
-    stops = early_stop(log.join(last_trial, ["run_id", "trial_id"], "left_semi"),
-                       patience, min_delta)
-    runs = read_table(spark, data_dir, "sweep_runs").select("run_id", "family", "epochs")
-    plan = runs.join(stops, "run_id", "left")
+    trials = log.join(last_trial, ["run_id", "trial_id"], "left_semi").join(
+        runs.select("run_id", "patience", "min_delta"), "run_id")
+    plan = runs.join(early_stop(trials, F.col("patience"), F.col("min_delta")), "run_id", "left")
     last = F.col("stop_epoch")
     done = F.col("stopped_early") | (last >= F.col("epochs"))
     status = (F.when(F.col("trial_id").isNull(), F.lit("start"))
@@ -136,6 +139,35 @@ def resume_sweep_after_stop(spark: SparkSession, data_dir: str, patience: int =
                        resume_at.cast("int").alias("resume_epoch"))
 
 
+def most_wrong_chunks(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` holdout chunks that each run got most wrong, with the article's headline, subject
+    and the chunk's own words.
+
+    Every task keeps the ``k`` worst chunks of each run before anything is shuffled for the ranking,
+    so no task sorts all rows of a run. What is left, ``k`` rows a run, is then sent to the feeds,
+    where only the articles it names are cut into words.
+    """
+    wrong = _scores(spark, data_dir).where(
+        (F.col("split") == "holdout") & ((F.col("score") > 0.5) != (F.col("label") == 1)))
+    order = Window.partitionBy("run_id").orderBy(
+        F.abs(F.col("score") - F.col("label")).desc(), "article_id", "chunk_id")
+    runs = read_table(spark, data_dir, "sweep_runs").select("run_id", "chunk_words", F.lit(True).alias("_known"))
+    worst = (wrong.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+             .join(F.broadcast(runs), "run_id", "left"))
+    path = work_path(spark, "most_wrong_chunks")
+    worst.write.mode("error").parquet(path)
+    worst = spark.read.parquet(path)
+    real, fake = read_feeds(spark, data_dir)
+    named = label_feeds(real, fake).join(F.broadcast(worst.select("article_id").distinct()), "article_id", "left_semi")
+    articles = split_source_prefix(deduplicate(named), only_label=REAL).select(
+        "article_id", "title", "subject", tokenize_whitespace(F.col("text")).alias("_words"))
+    size = F.coalesce("chunk_words", F.greatest(F.size("_words"), F.lit(1)))
+    block = F.slice("_words", F.col("chunk_id") * size + 1, size)
+    text = F.when(F.col("_known") & (F.size("_words") > F.col("chunk_id") * size), F.array_join(block, " "))
+    return worst.join(articles, "article_id", "left").select(
+        "run_id", "rank", "article_id", "chunk_id", "label", "score", "title", "subject", text.alias("text"))
+
+
 def article_vote_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and split, accuracy of chunks and of articles whose chunk scores are averaged.
 
@@ -353,3 +385,31 @@ SELECT trial_id, run_id, CAST(epoch AS INTEGER) AS stop_epoch,
        wait >= 3 AS stopped_early
 FROM (SELECT *, row_number() OVER (PARTITION BY trial_id ORDER BY k DESC) AS last FROM walk)
 WHERE last = 1"""
+
+MOST_WRONG_CHUNKS_SQL = f"""
+WITH feeds AS (
+  SELECT DISTINCT article_id, title, subject,
+         CASE WHEN strpos(text, ' -') > 0 THEN substr(text, strpos(text, ' -') + 2) ELSE text END AS text
+  FROM real_news
+  UNION ALL
+  SELECT DISTINCT article_id, title, subject, text FROM fake_news
+),
+wrong AS (
+  SELECT DISTINCT run_id, article_id, chunk_id, label, score FROM chunk_scores
+  WHERE split = 'holdout' AND score IS NOT NULL AND NOT isnan(score) AND (score > 0.5) <> (label = 1)
+),
+worst AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY run_id ORDER BY abs(score - label) DESC, article_id, chunk_id)
+                 AS INTEGER) AS rank
+  FROM wrong QUALIFY rank <= 20
+),
+words AS (
+  SELECT w.*, r.chunk_words, r.run_id IS NOT NULL AS known, f.title, f.subject,
+         regexp_extract_all(f.text, '{WHITESPACE_TOKEN_RE2}') AS all_words
+  FROM worst w LEFT JOIN sweep_runs r USING (run_id) LEFT JOIN feeds f USING (article_id)
+)
+SELECT run_id, rank, article_id, chunk_id, label, score, title, subject,
+       CASE WHEN known AND len(all_words) > chunk_id * coalesce(chunk_words, greatest(len(all_words), 1))
+            THEN array_to_string(all_words[chunk_id * coalesce(chunk_words, len(all_words)) + 1 :
+                                           (chunk_id + 1) * coalesce(chunk_words, len(all_words))], ' ') END AS text
+FROM words"""

@@ -151,19 +151,23 @@ def clean_units(spark: SparkSession, data_dir: str, chunk_words: int | None) ->
     return spark.read.parquet(path).select("doc_id", "chunk_id", "split", "label", "text")
 
 
+def encode_chunks(chunks: DataFrame, vocab: DataFrame, num_words: int, max_len: int | None,
+                  carry: tuple[str, ...] = ("split", "label")) -> DataFrame:
+    """Cleaned chunks ``doc_id, chunk_id, text`` as padded id rows under a fitted vocabulary."""
+    words = chunks.select("doc_id", "chunk_id", *carry, tokenize_words(F.col("text")).alias("tokens"))
+    return pad_rows(encode_tokens(words, vocab, ["doc_id", "chunk_id"], carry=carry,
+                                  num_words=num_words, broadcast_vocab=True), max_len)
+
+
 def sequence_table(spark: SparkSession, units: DataFrame, num_words: int = NUM_WORDS,
-                   max_len: int | None = SEQUENCE_LENGTH) -> DataFrame:
+                   max_len: int | None = SEQUENCE_LENGTH, folder: str | None = None) -> DataFrame:
     """Fit the vocabulary on the training units, encode and pad all units, tag a 1% stratified
     dev share of the training units, and write the sequence table (``max_len=None`` pads to the
-    longest encoded row)."""
-    words = _word_chunks(spark, "", None, units)
-    train = words.where(F.col("split") == "train")
-    vocab_path = work_path(spark, "vocabulary")
-    fit_vocabulary(train).write.mode("error").parquet(vocab_path)
-    vocab = spark.read.parquet(vocab_path)
-    encoded = encode_tokens(words, vocab, ["doc_id", "chunk_id"], carry=["split", "label"],
-                            num_words=num_words, broadcast_vocab=True)
-    padded = pad_rows(encoded, max_len)
+    longest encoded row). ``folder`` gets both tables, ``vocabulary`` and ``sequences``."""
+    folder = folder or work_path(spark, "sequence_features")
+    vocab_path = f"{folder}/vocabulary"
+    fit_vocabulary(_word_chunks(spark, "", "train", units)).write.mode("error").parquet(vocab_path)
+    padded = encode_chunks(units, spark.read.parquet(vocab_path), num_words, max_len)
     dev = stratified_split(
         padded.where(F.col("split") == "train"), DEV_SHARE, DEV_SEED, ["doc_id", "chunk_id"],
         name="_dev", inside="train", outside="dev",
@@ -171,10 +175,14 @@ def sequence_table(spark: SparkSession, units: DataFrame, num_words: int = NUM_W
         strict=False)
     tagged = dev.withColumn("split", F.col("_dev")).drop("_dev").unionByName(
         padded.where(F.col("split") != "train"))
-    seq_path = work_path(spark, "sequences")
     tagged.select("doc_id", "chunk_id", "split", "label", "ids").write.mode("error") \
-        .partitionBy("split").parquet(seq_path)
-    return spark.read.parquet(seq_path).select("doc_id", "chunk_id", "split", "label", "ids")
+        .partitionBy("split").parquet(f"{folder}/sequences")
+    return read_sequences(spark, folder)
+
+
+def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence table that :func:`sequence_table` wrote to ``folder``."""
+    return spark.read.parquet(f"{folder}/sequences").select("doc_id", "chunk_id", "split", "label", "ids")
 
 
 def whole_document_sequences(spark: SparkSession, data_dir: str,

@@ -28,6 +28,9 @@ ARTICLE_CSV_SCHEMA = T.StructType([
     T.StructField("date", T.StringType(), True),
 ])
 
+# Exports that keep the feed's row id.
+FEED_CSV_SCHEMA = T.StructType([T.StructField("article_id", T.LongType(), False), *ARTICLE_CSV_SCHEMA])
+
 CHUNK_SCORES_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType(), False),
     T.StructField("article_id", T.LongType(), False),
