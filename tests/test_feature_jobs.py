@@ -8,7 +8,10 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from textlake.functions.text import tokenize_whitespace
+from textlake.operators.ranking import first_rows
 from textlake.plans import feature_jobs as fj
+from textlake.plans.pipeline import chunk_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -98,3 +101,24 @@ def test_featurize_corpus_brute_force(spark, sf0001):
         have = [(x["term"], x["weight"]) for x in got[d]["tfidf"]]
         assert [t for t, _ in have] == [t for t, _ in want]
         assert all(math.isclose(a, b, abs_tol=1e-9) for (_, a), (_, b) in zip(have, want))
+
+
+def test_approximate_top_words(spark, sf001):
+    """Frequent words are found with nearly exact counts, also when the sketch cannot hold them all."""
+    tokens = chunk_table(spark, sf001).where("split = 'train'").select(F.explode(tokenize_whitespace("text")).alias("t"))
+    exact = {r["t"]: r["count"] for r in tokens.groupBy("t").count().collect()}
+    hundredth = sorted(exact.values(), reverse=True)[99]
+    for tracked in (fj.TRACKED_WORDS, 4_000):
+        assert tracked < len(exact) or tracked == fj.TRACKED_WORDS
+        got = {r["token"]: r["est_count"] for r in fj.approx_top_words(spark, sf001, tracked=tracked).collect()}
+        assert len(got) <= 100 and all(abs(n - exact[t]) <= 0.01 * exact[t] for t, n in got.items())
+        assert {t for t, n in exact.items() if n >= 1.05 * hundredth} <= got.keys()
+        assert all(exact[t] >= 0.95 * hundredth for t in got)
+
+
+def test_first_rows_equal_a_plain_limit(spark):
+    rows = spark.range(5000).select("id", F.pmod(F.xxhash64("id"), F.lit(40)).alias("n"))
+    order = [F.col("n").desc(), F.col("id").asc()]
+    for n in (0, 1, 130, 6000):
+        got = first_rows(rows, order, n, "id", parts=7)
+        assert sorted(got.collect()) == sorted(rows.orderBy(*order).limit(n).collect())

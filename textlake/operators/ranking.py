@@ -148,6 +148,18 @@ def at_or_below(cutoffs: Mapping, order_cols: Sequence[str],
     return F.lit(False) if expr is None else expr.otherwise(F.lit(False))
 
 
+def first_rows(df: DataFrame, order: Sequence[Column], n: int, key: str, parts: int = 64) -> DataFrame:
+    """The first ``n`` rows by ``order``, as ``orderBy(...).limit(n)`` finds them.
+
+    A plain limit sends up to ``n`` rows of every partition to one task. Here the rows are first cut
+    down within ``parts`` parts, dealt out by a hash of ``key``, so the last task gets at most
+    ``parts * n`` rows, however large the table is.
+    """
+    within = Window.partitionBy(F.pmod(F.xxhash64(key), F.lit(parts))).orderBy(*order)
+    return (df.withColumn("_place", F.row_number().over(within)).where(F.col("_place") <= n)
+            .drop("_place").orderBy(*order).limit(n))
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """Number rows 1..N by ``order`` (which must be a total order) without a global window.

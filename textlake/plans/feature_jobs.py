@@ -40,6 +40,8 @@ SEQUENCE_LENGTH = 500
 DEV_SHARE = 0.01
 DEV_SEED = 42
 FLAT_POSITIONS = 50
+#: Words in one sketch of :func:`approx_top_words`.
+TRACKED_WORDS = 500_000
 
 
 def _word_chunks(spark: SparkSession, data_dir: str, split: str | None = "train",
@@ -87,19 +89,18 @@ def top_words_by_label(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
             .select("label", F.col("rank").cast("int"), "token", F.col("freq").cast("long")))
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most frequent white-space tokens of the training chunks with their counts.
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100,
+                     tracked: int = TRACKED_WORDS) -> DataFrame:
+    """The ``k`` most frequent white-space tokens of the training chunks with estimated counts.
 
-    Counting is a hash aggregate with map-side combining, spilling when it outgrows memory, and
-    the top ``k`` is taken per task before the final merge, so no task or driver ever holds more
-    than the partial counts of its own partition and ``k`` rows per task. The counts are exact,
-    which is within any error bound.
+    Every task keeps a frequent-items sketch of at most ``tracked`` words, and the sketches are
+    merged, so memory doesn't grow with the vocabulary. Counts are exact while there are fewer
+    different words than that; beyond it each is off by a few millionths of all tokens at most.
     """
     chunks = chunk_table(spark, data_dir).where(F.col("split") == "train")
     occ = chunks.select(F.explode(tokenize_whitespace(F.col("text"))).alias("token"))
-    counts = occ.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
-    return (counts.orderBy(F.col("est_count").desc(), F.col("token").asc()).limit(k)
-            .select("token", F.col("est_count").cast("long")))
+    top = occ.select(F.expr(f"approx_top_k(token, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("token"), F.col("count").alias("est_count"))
 
 
 def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
