@@ -10,8 +10,9 @@ import hashlib
 
 from pyspark.sql import functions as F
 
+from textlake.operators.corpus import project_corpus
 from textlake.operators.ranking import at_or_below, kth_cutoffs, radix_stats
-from textlake.operators.splits import sample_exact, stratified_split, tail_split
+from textlake.operators.splits import holdout_complement, sample_exact, stratified_split, tail_split
 
 
 def _md5(seed, key):
@@ -70,3 +71,10 @@ def test_tail_split_keeps_last_share(spark):
     df = spark.createDataFrame([(k,) for k in keys], "doc_id long")
     got = {r["doc_id"]: r["split"] for r in tail_split(df, 0.3, "doc_id").collect()}
     assert sorted(k for k, s in got.items() if s == "validation") == [8, 9, 11]
+
+
+def test_rows_outside_a_sample(spark):
+    df = spark.createDataFrame([(i, i % 2, "t", "x") for i in range(6)], "doc_id long, label int, text string, title string")
+    rest = holdout_complement(df, df.where("doc_id < 4"))
+    assert sorted(map(tuple, project_corpus(rest).select("doc_id", "label", "text").collect())) == [(4, 0, "t"), (5, 1, "t")]
+    assert project_corpus(rest).columns == ["doc_id", "label", "text"]
