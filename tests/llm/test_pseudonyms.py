@@ -30,3 +30,14 @@ def test_values_keep_format_and_stay_linked(spark):
     assert dt.date.fromisoformat(found["date"]).strftime("%d.%m.%Y") in got[2].text
     assert got[3].text is None and got[4].text == "" and got[3].pseudonyms == []
     assert p.replace_personal_data(docs.where("false"), KEY).count() == 0
+
+
+def test_different_dates_and_numbers_stay_different():
+    days = [dt.date(1999, 1, 1) + dt.timedelta(i) for i in range(800)]
+    texts = {d.strftime(form) for d in days for form in ("%Y-%m-%d", "%d.%m.%Y", "%m.%d.%Y", "%m/%d/%Y", "%d/%m/%Y")}
+    new = {t: p.pseudonymise(t, KEY)[0] for t in texts}
+    assert len(set(new.values())) == len(texts)
+    assert all(p.pseudonymise(t, KEY)[1] for t in new.values())  # each is a valid date again
+    numbers = {f"{i % 899 + 1:03d}-{i % 99 + 1:02d}-{i + 1:04d}" for i in range(3000) if i % 899 != 665}
+    new = {p.pseudonymise(n, KEY)[0] for n in numbers}
+    assert len(new) == len(numbers) and all(p.pseudonymise(n, KEY)[1] for n in new)

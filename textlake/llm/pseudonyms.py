@@ -84,7 +84,14 @@ def _date(text: str, key: bytes) -> str | None:
     day = _parsed(text, form).toordinal() - _FIRST_DAY
     if not 0 <= day < _DAYS:
         return None
-    return dt.date.fromordinal(_FIRST_DAY + permute(day, _DAYS, key, "date")).strftime(form)
+    # A date that only the rarer order of day and month allows gets another such date. Otherwise its
+    # pseudonym could be read, and be given to a date, in the usual order.
+    rarer = form in ("%d/%m/%Y", "%m.%d.%Y")
+    while True:
+        day = permute(day, _DAYS, key, "date")
+        new = dt.date.fromordinal(_FIRST_DAY + day)
+        if not rarer or new.day > 12:
+            return new.strftime(form)
 
 
 def _parsed(text: str, form: str) -> dt.datetime | None:
@@ -107,10 +114,17 @@ def _phone(text: str, key: bytes) -> str:
     return text[:start] + _filled(text[start:], _digits(re.sub(r"\D", "", text[start:]), key, "phone"))
 
 
+def _is_security(text: str) -> bool:
+    return not (text[:3] in ("000", "666") or text[0] == "9" or text[4:6] == "00" or text[7:] == "0000")
+
+
 def _security(text: str, key: bytes) -> str | None:
-    if text[:3] in ("000", "666") or text[0] == "9" or text[4:6] == "00" or text[7:] == "0000":
+    if not _is_security(text):
         return None
-    return _filled(text, _digits(text.replace("-", ""), key, "security"))
+    while True:
+        text = _filled(text, _digits(text.replace("-", ""), key, "security"))
+        if _is_security(text):
+            return text
 
 
 def _email(text: str, key: bytes) -> str:
