@@ -53,3 +53,13 @@ def test_stream_scores_every_chunk(spark, sf001):
     acc = sum(1 for r in rows if (r["score"] > 0.5) == (r["label"] == 1)) / len(rows)
     ones = sum(r["label"] for r in rows) / len(rows)
     assert acc > max(ones, 1 - ones)
+
+
+def test_many_small_files_are_one_batch(spark, sf001):
+    feeds, out = _fresh("feeds-"), os.path.join(_fresh("stream-"), "state")
+    for name in ("real_news", "fake_news"):
+        for copy in range(3):
+            shutil.copy(os.path.join(sf001, f"{name}.parquet"), os.path.join(feeds, f"{name}{copy or ''}.parquet"))
+    found = sj.stream_label_counts_daily(spark, feeds, folder=out)
+    assert assert_same(found, sj.STREAM_LABEL_COUNTS_DAILY_SQL, sf001) > 0
+    assert [n for n in os.listdir(os.path.join(out, "table")) if n.startswith("batch_id=")] == ["batch_id=0"]

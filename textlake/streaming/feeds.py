@@ -23,17 +23,23 @@ from textlake.session import path_exists
 from textlake.sources.feeds import FEED_SCHEMA, check_schema, table_path
 
 FEEDS = (("real_news", REAL), ("fake_news", FAKE))
+#: Bytes of each feed that a micro-batch reads. Every batch visits all state partitions and reports to the
+#: driver, so the number of batches has to follow the size of a feed, not its number of files.
+BATCH_BYTES = 1 << 30
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, name: str,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """One feed of ``data_dir`` as a stream of its Parquet files named ``<name>*.parquet``."""
+    """One feed of ``data_dir`` as a stream of its Parquet files named ``<name>*.parquet``, in
+    micro-batches of ``files_per_trigger`` files, or of about ``BATCH_BYTES``."""
     sample = table_path(data_dir, name)
     if path_exists(spark, sample):
         check_schema(spark.read.parquet(sample).schema, FEED_SCHEMA, sample)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(os.path.join(data_dir, f"{name}*.parquet"))
 
 
