@@ -63,3 +63,16 @@ def test_many_small_files_are_one_batch(spark, sf001):
     found = sj.stream_label_counts_daily(spark, feeds, folder=out)
     assert assert_same(found, sj.STREAM_LABEL_COUNTS_DAILY_SQL, sf001) > 0
     assert [n for n in os.listdir(os.path.join(out, "table")) if n.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_classifier_is_fitted_on_written_chunks(spark, sf001, monkeypatch):
+    """Each pass over the chunks reads their table and doesn't cut the articles up again."""
+    read, fit = [], sj.fit_tfidf_classifier
+
+    def noted(train, terms):
+        read.extend(train.inputFiles())
+        return fit(train, terms)
+
+    monkeypatch.setattr(sj, "fit_tfidf_classifier", noted)
+    sj.train_chunk_classifier(spark, sf001, _fresh("classifier-"))
+    assert read and not any("_news.parquet" in path for path in read)

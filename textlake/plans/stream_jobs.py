@@ -17,7 +17,7 @@ from textlake.models.text_models import fit_tfidf_classifier
 from textlake.operators.corpus import CORPUS_COLUMNS
 from textlake.operators.tfidf import fit_terms
 from textlake.functions.text import tokenize_terms
-from textlake.plans.pipeline import CHUNKS_SQL, CORPUS_SQL, chunk_table
+from textlake.plans.pipeline import CHUNKS_SQL, CORPUS_SQL, materialized_chunks
 from textlake.session import work_path
 from textlake.streaming.feeds import (
     chunk_stream,
@@ -63,8 +63,10 @@ def stream_chunk_table(spark: SparkSession, data_dir: str, folder: str | None =
 
 
 def train_chunk_classifier(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Fit and save a TF-IDF classifier on the cleaned training chunks; returns its folder."""
-    train = chunk_table(spark, data_dir).where(F.col("split") == "train").select(
+    """Fit and save a TF-IDF classifier on the cleaned training chunks; returns its folder.
+
+    The chunks are written first, since counting, choosing terms and fitting each read them."""
+    train = materialized_chunks(spark, data_dir).where(F.col("split") == "train").select(
         "doc_id", "chunk_id", "label", "text")
     terms = fit_terms(train.select("doc_id", "chunk_id", tokenize_terms(F.col("text"))
                                    .alias("terms")).withColumn(
