@@ -8,8 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from textlake.functions.text import tokenize_whitespace
+from textlake.functions.text import tokenize_terms, tokenize_whitespace
 from textlake.operators.ranking import first_rows
+from textlake.operators.tfidf import term_counts
 from textlake.plans import feature_jobs as fj
 from textlake.plans.pipeline import chunk_table
 from tests.oracle import assert_same
@@ -122,3 +123,14 @@ def test_first_rows_equal_a_plain_limit(spark):
     for n in (0, 1, 130, 6000):
         got = first_rows(rows, order, n, "id", parts=7)
         assert sorted(got.collect()) == sorted(rows.orderBy(*order).limit(n).collect())
+
+
+def test_terms_of_a_text_are_found_once(spark, tmp_path):
+    rows = [(1, "one two, one"), (2, ""), (3, None), (1, "two")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    counts = term_counts(texts.select("doc_id", tokenize_terms("text").alias("terms")))
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, "one", 2), (1, "two", 2)]
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    arrays = spark.createDataFrame([(1, ["a", None, None]), (2, [])], "doc_id long, terms array<string>")
+    assert {tuple(r) for r in term_counts(arrays).collect()} == {(1, "a", 1), (1, None, 2)}
