@@ -40,6 +40,12 @@ def test_max_pool(frames):
         assert got[doc] == [max(v[i] for v in vecs) for i in range(2)]
 
 
+def test_max_pool_keeps_no_table_of_all_words(frames):
+    rows, vectors = frames
+    plan = max_pool(rows, vectors, ["doc_id", "chunk_id"], dim=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1
+
+
 def test_flatten_last(frames):
     rows, vectors = frames
     got = {r["doc_id"]: r["features"] for r in

@@ -45,10 +45,11 @@ def max_pool(df: DataFrame, vectors: DataFrame, keys: Sequence[str], tokens: str
              vector: str = "vector", out: str = "features") -> DataFrame:
     """Per row, the maximum of each dimension over its tokens' vectors (zeros for no token).
 
-    The maximum ignores repeats, so distinct tokens per row are joined, not occurrences.
+    The maximum ignores repeats, so distinct tokens per row are joined, not occurrences. They are
+    found within the row, so that no task holds the words of many rows at once.
     """
     keys, carry = list(keys), list(carry)
-    occ = df.select(*keys, *carry, F.explode_outer(tokens).alias("_word")).distinct()
+    occ = df.select(*keys, *carry, F.explode_outer(F.array_distinct(tokens)).alias("_word"))
     hit = _lookup(occ, vectors, word, vector, keys)
     dims = [F.max(F.coalesce(F.col("_vec")[i], F.lit(0.0).cast("float"))).alias(f"_d{i}")
             for i in range(dim)]
