@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from textlake.functions.text import tokenize_terms, tokenize_whitespace
 from textlake.operators.ranking import first_rows
-from textlake.operators.tfidf import term_counts
+from textlake.operators.tfidf import fit_terms, term_counts
 from textlake.plans import feature_jobs as fj
 from textlake.plans.pipeline import chunk_table
 from tests.oracle import assert_same
@@ -134,3 +134,10 @@ def test_terms_of_a_text_are_found_once(spark, tmp_path):
     assert counts._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
     arrays = spark.createDataFrame([(1, ["a", None, None]), (2, [])], "doc_id long, terms array<string>")
     assert {tuple(r) for r in term_counts(arrays).collect()} == {(1, "a", 1), (1, None, 2)}
+
+
+def test_terms_are_fitted_without_a_row_per_document_and_term(spark):
+    docs = spark.createDataFrame([(["b", "a", "b"],), (["b"],), ([],), (None,)], "terms array<string>")
+    got = {r["term"]: (r["term_id"], r["df"], round(r["idf"], 6)) for r in fit_terms(docs).collect()}
+    assert got == {"a": (0, 1, round(math.log(5 / 2) + 1, 6)), "b": (1, 2, round(math.log(5 / 3) + 1, 6))}
+    assert [r["term"] for r in fit_terms(docs, max_features=1).collect()] == ["b"]
