@@ -8,8 +8,9 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from textlake.functions.text import tokenize_terms, tokenize_whitespace
+from textlake.functions.text import tokenize_terms, tokenize_whitespace, tokenize_words
 from textlake.operators.ranking import first_rows
+from textlake.operators.sequences import token_counts
 from textlake.operators.tfidf import fit_terms, term_counts
 from textlake.plans import feature_jobs as fj
 from textlake.plans.pipeline import chunk_table
@@ -141,3 +142,12 @@ def test_terms_are_fitted_without_a_row_per_document_and_term(spark):
     got = {r["term"]: (r["term_id"], r["df"], round(r["idf"], 6)) for r in fit_terms(docs).collect()}
     assert got == {"a": (0, 1, round(math.log(5 / 2) + 1, 6)), "b": (1, 2, round(math.log(5 / 3) + 1, 6))}
     assert [r["term"] for r in fit_terms(docs, max_features=1).collect()] == ["b"]
+
+
+def test_words_of_a_text_are_found_once(spark, tmp_path):
+    rows = [(1, "one two, one"), (2, ""), (3, None), (4, "two")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "texts"))
+    texts = spark.read.parquet(str(tmp_path / "texts"))
+    counts = token_counts(texts.select("doc_id", tokenize_words("text").alias("tokens")), chunk_id=None)
+    assert {r["token"]: r["freq"] for r in counts.collect()} == {"one": 2, "two": 2}
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
